@@ -22,19 +22,20 @@ def _tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TWEETS)
 
 
-# DuckDB restatement of the cleaning chain (RE2 accepts the same class bodies).
-CLEANED_SQL = f"""
-cleaned AS (
-  SELECT id_str, lang, nullif(substr(
+def clean_sql(expr: str) -> str:
+    """DuckDB restatement of the cleaning chain (RE2 accepts the same class bodies)."""
+    return f"""nullif(substr(
     regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
-      regexp_replace(lower(full_text), '(?:http|www)[^{WS}]+', '', 'g'),
+      regexp_replace(lower({expr}), '(?:http|www)[^{WS}]+', '', 'g'),
       '@[{WORD}]+', '', 'g'),
       '[^{WORD}{WS}''!?.,]', '', 'g'),
       '[{WS}]+', ' ', 'g'),
       '^ | $', '', 'g'),
-      '^rt ', ''), 1, 1000), '') AS cleaned_text
-  FROM raw_tweets
-),
+      '^rt ', ''), 1, 1000), '')"""
+
+
+CLEANED_SQL = f"""
+cleaned AS (SELECT id_str, lang, {clean_sql('full_text')} AS cleaned_text FROM raw_tweets),
 long_enough AS (SELECT * FROM cleaned WHERE length(cleaned_text) > 20)"""
 
 
