@@ -64,3 +64,24 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     root = work_root(spark)
     path = os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Code that runs inside ``mapInPandas`` or ``applyInPandas`` imports the package
+    on the executors; a zip of it is added to the session once.
+    """
+    import shutil
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="tweetlab-pkg-"), "tweetlab")
+    archive = shutil.make_archive(target, "zip", os.path.dirname(package_dir), "tweetlab")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

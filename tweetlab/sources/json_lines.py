@@ -28,6 +28,12 @@ def _ends_where_it_should(text: Column) -> Column:
             .otherwise(text.rlike(_SCALAR_PATTERN)))
 
 
+def strict_json(text: Column) -> Column:
+    """The variant of a text that is exactly one JSON value, else null."""
+    parsed = F.try_parse_json(text)
+    return F.when(parsed.isNotNull() & _ends_where_it_should(text), parsed)
+
+
 def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``doc`` (the parsed variant, null unless good) and ``reason``."""
     text, parsed = F.col("_text"), F.col("_parsed")
