@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tweetlab.functions.hashing import DEFAULT_SEED, seeded_hash
 from tweetlab.functions.text import clean_text
+from tweetlab.operators.parallel import spread
 from tweetlab.operators.ranking import with_row_index
 
 log = logging.getLogger(__name__)
@@ -25,12 +26,14 @@ def clean_tweets(tweets: DataFrame, min_length: int = MIN_LENGTH, text_col: str
                  keep: tuple[str, ...] = ()) -> DataFrame:
     """``id_str, cleaned_text`` of rows whose cleaned text is longer than ``min_length``.
 
-    The cleaned text is computed once in a projection; Catalyst would otherwise copy
-    the whole regex chain into the filter as well.
+    The length test runs on the cleaned value inside a generator (``inline`` of a
+    filtered one-row array). A plain ``filter`` on the cleaned column would be pushed
+    below the projection, so Catalyst would run the regex chain once more in the
+    filter, and below the spreading repartition, onto the scan's few tasks.
     """
-    cleaned = tweets.select("id_str", *keep, clean_text(text_col).alias("cleaned_text"))
-    return cleaned.filter(F.length("cleaned_text") > min_length).select(
-        "id_str", "cleaned_text", *keep)
+    row = F.struct(F.col("id_str"), clean_text(text_col).alias("cleaned_text"), *[F.col(k) for k in keep])
+    kept = F.filter(F.array(row), lambda r: F.length(r["cleaned_text"]) > min_length)
+    return spread(tweets.select("id_str", *keep, text_col)).select(F.inline(kept))
 
 
 def cap_rows(df: DataFrame, n: int | None = DEFAULT_CAP) -> DataFrame:
@@ -77,7 +80,7 @@ def stage_counts(tweets: DataFrame, cap: int = DEFAULT_CAP, min_length: int = MI
     keeps less than ``warn_below_pct`` percent of the read rows.
     """
     cleaned = clean_text(text_col)
-    totals = tweets.select(cleaned.alias("c")).agg(
+    totals = spread(tweets.select(text_col)).select(cleaned.alias("c")).agg(
         F.count(F.lit(1)).alias("read"),
         F.count("c").alias("cleaned"),
         F.count_if(F.length("c") > min_length).alias("long_enough"),

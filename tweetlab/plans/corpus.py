@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tweetlab.functions.text import LINE_DELIMITERS, WORD, WS, clean_text as clean_column
 from tweetlab.functions.text import tokenize as tokenize_column
 from tweetlab.operators import corpus, counts, profile, vocab
+from tweetlab.operators.parallel import spread
 from tweetlab.sources.tables import read_table
 
 TWEETS = "raw_tweets"
@@ -41,7 +42,8 @@ long_enough AS (SELECT * FROM cleaned WHERE length(cleaned_text) > 20)"""
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tweet's id and its text normalised for sentiment work."""
-    return _tweets(spark, data_dir).select("id_str", clean_column("full_text").alias("cleaned_text"))
+    tweets = spread(_tweets(spark, data_dir).select("id_str", "full_text"))
+    return tweets.select("id_str", clean_column("full_text").alias("cleaned_text"))
 
 
 CLEAN_TEXT_SQL = f"WITH {CLEANED_SQL} SELECT id_str, cleaned_text FROM cleaned"

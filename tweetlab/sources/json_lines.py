@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetlab.functions.text import trim_ws
+from tweetlab.operators.parallel import compute_once, spread
 
 GOOD, BLANK, NOT_OBJECT, INVALID = "good", "blank", "not_object", "invalid_json"
 
@@ -43,11 +44,12 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
               .when(~valid, F.lit(INVALID))
               .when(~is_object, F.lit(NOT_OBJECT))
               .otherwise(F.lit(GOOD)))
-    return (lines.withColumn("_text", trim_ws(value_col))
-            .withColumn("_parsed", F.try_parse_json("_text"))
-            .withColumn("reason", reason)
-            .withColumn("doc", F.when(F.col("reason") == GOOD, parsed))
-            .drop("_text", "_parsed"))
+    parsed_rows = (spread(lines).withColumn("_text", trim_ws(value_col))
+                   .withColumn("_parsed", F.try_parse_json("_text"))
+                   .withColumn("reason", reason)
+                   .withColumn("doc", F.when(F.col("reason") == GOOD, parsed))
+                   .drop("_text", "_parsed"))
+    return compute_once(parsed_rows)
 
 
 def field_string(doc: Column | str, path: str) -> Column:
