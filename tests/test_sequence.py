@@ -1,0 +1,90 @@
+from dataclasses import replace
+
+import numpy as np
+
+from tweetlab.operators import sequence as seq
+
+TINY = replace(seq.SequenceConfig(), embedding_dim=3, hidden=2, dropout=0.0, n_classes=3)
+
+
+def tiny_batch():
+    seqs = [[1, 2, 3], [4, 5], [2], [5, 4, 3, 2]]
+    return seq.pad_batch(seqs), np.array([0, 2, 1, 2])
+
+
+def test_gradients_match_finite_differences():
+    params = seq.init_params(6, TINY, dtype=np.float64)
+    for k in params:
+        params[k] = params[k] + 0.0
+    (ids, lengths), labels = tiny_batch()
+
+    def loss(p):
+        logits, _ = seq.forward(p, ids, lengths, TINY)
+        return seq.row_losses(logits, labels).mean()
+
+    logits, cache = seq.forward(params, ids, lengths, TINY)
+    grads = seq.backward(params, cache, logits, labels, TINY)
+    rng = np.random.default_rng(0)
+    eps = 1e-6
+    for name, w in params.items():
+        for _ in range(4):
+            idx = tuple(rng.integers(0, s) for s in w.shape)
+            if name == "embedding" and idx[0] == 0:
+                continue
+            old = w[idx]
+            w[idx] = old + eps
+            up = loss(params)
+            w[idx] = old - eps
+            down = loss(params)
+            w[idx] = old
+            numeric = (up - down) / (2 * eps)
+            assert abs(numeric - grads[name][idx]) < 1e-6 + 1e-4 * abs(numeric), name
+
+
+def test_scores_do_not_depend_on_padding():
+    params = seq.init_params(6, TINY)
+    alone = seq.predict_logits(params, [[1, 2]], TINY)
+    ids, lengths = seq.pad_batch([[1, 2], [1, 2, 3, 4, 5, 1, 2]])
+    padded, _ = seq.forward(params, ids, lengths, TINY)
+    assert np.allclose(alone[0], padded[0], atol=1e-6)
+
+
+def test_learns_word_order():
+    cfg = replace(seq.SequenceConfig(), embedding_dim=8, hidden=8, dropout=0.0, n_classes=2,
+                  learning_rate=0.05, batch_size=8)
+    # Made-up sequences: the label says whether token 1 comes before token 2.
+    rng = np.random.default_rng(1)
+    seqs, labels = [], []
+    for _ in range(64):
+        filler = list(rng.integers(3, 6, size=2))
+        first = bool(rng.integers(0, 2))
+        seqs.append(filler[:1] + ([1, 2] if first else [2, 1]) + filler[1:])
+        labels.append(int(first))
+    params = seq.init_params(6, cfg)
+    m = {k: np.zeros_like(v) for k, v in params.items()}
+    v = {k: np.zeros_like(x) for k, x in params.items()}
+    step = 0
+    for _ in range(60):
+        step, _ = seq.local_epoch(params, m, v, step, seqs, labels, cfg, rng)
+    pred = seq.predict_logits(params, seqs, cfg).argmax(axis=1)
+    assert (pred == np.array(labels)).mean() == 1.0
+
+
+def test_spark_training_resumes_from_saved_epochs(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tweetlab.plans import training
+
+    rows, size = training.sequence_inputs(spark, f"{data_root}/sf0.001")
+    small = replace(seq.SequenceConfig(), embedding_dim=8, hidden=8, epochs=2, rows_per_shard=64)
+    train, val = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "validation")
+    ck = str(tmp_path / "ck")
+    first = seq.train_sequence_classifier(train, val, size, ck, small).collect()
+    assert sorted(r.epoch for r in first) == [0, 1]
+    resumed = seq.train_sequence_classifier(train, val, size, ck, replace(small, epochs=4))
+    history = resumed.orderBy("epoch").collect()
+    assert [r.epoch for r in history] == [0, 1, 2, 3]
+    assert all(r.train_loss > 0 and 0 <= r.evaluation_accuracy <= 1 for r in history)
+    best = seq.best_epoch(resumed)
+    flat, shapes = seq.load_weights(spark, ck, best, size, small)
+    assert flat.size == sum(int(np.prod(s)) for s in shapes.values())

@@ -27,7 +27,7 @@ from tweetlab.operators.vocab import PAD, UNK
 log = logging.getLogger(__name__)
 
 # L1 strengths tried; most tokens carry no sentiment, so a sparse model generalises best.
-REG_PARAMS = (0.003, 0.01, 0.02, 0.05)
+REG_PARAMS = (0.005, 0.01, 0.02)
 
 
 @dataclass
@@ -55,7 +55,8 @@ def _accuracy(scored: DataFrame) -> float | None:
 
 def train_classifier(train: DataFrame, validation: DataFrame | None, vocab: DataFrame,
                      classes: Sequence[str] = CLASSES, label_col: str = "sentiment_label",
-                     reg_params: Sequence[float] = REG_PARAMS, max_iter: int = 300) -> FittedClassifier:
+                     reg_params: Sequence[float] = REG_PARAMS, max_iter: int = 50,
+                     tol: float = 1e-4) -> FittedClassifier:
     """Fit an L1-regularised model per strength and keep the best on validation.
 
     Rows whose label is not a class name are skipped (their id is -1).
@@ -73,7 +74,7 @@ def train_classifier(train: DataFrame, validation: DataFrame | None, vocab: Data
     try:
         for reg in reg_params:
             lr = LogisticRegression(family="multinomial", regParam=reg, elasticNetParam=1.0,
-                                    maxIter=max_iter, featuresCol="features", labelCol="label")
+                                    maxIter=max_iter, tol=tol, featuresCol="features", labelCol="label")
             fitted = lr.fit(train_x)
             acc = _accuracy(fitted.transform(val_x)) if val_x is not None else None
             log.info("regParam %s: validation accuracy %s", reg, acc)

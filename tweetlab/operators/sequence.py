@@ -1,0 +1,521 @@
+"""An order-aware sentiment classifier: a bidirectional LSTM with attention.
+
+The network: token embeddings (padding id 0), two bidirectional LSTM layers, additive
+attention over time and a linear layer to the classes, with dropout on the
+embeddings, between the layers and before the output. Padding is masked everywhere
+(the recurrences carry their state over padded steps and the attention gives them
+no weight), so a text scores the same whatever width it is padded to.
+
+Training runs as Spark jobs, one per epoch. The trainable rows are assigned by a
+seeded hash to shards of a few hundred rows, one shard per task; each epoch
+broadcasts the current weights, and ``mapInPandas`` runs mini-batch Adam steps on
+every shard in parallel. The shards'
+weights and optimiser moments are averaged, weighted by rows, with a grouped
+aggregation over fixed-size chunks, so no task and not the driver ever holds more
+than one copy of the model per shard being merged (federated averaging: McMahan et
+al., 2017). Validation scores the whole validation split after every epoch, and the
+averaged weights of every epoch are saved as a Parquet table, so a stopped run
+resumes from its latest saved epoch.
+
+The NumPy code below is the per-task forward and backward pass of this one network;
+Spark does the data movement, sharding, scoring and aggregation.
+"""
+
+from __future__ import annotations
+
+import io
+import logging
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tweetlab.functions.hashing import seeded_hash
+from tweetlab.functions.labels import CLASSES
+from tweetlab.operators import evaluation as ev
+from tweetlab.session import ship_package
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class SequenceConfig:
+    """Network and training settings; the defaults are the reference configuration."""
+
+    embedding_dim: int = 128
+    hidden: int = 256
+    layers: int = 2
+    dropout: float = 0.5
+    learning_rate: float = 0.001
+    batch_size: int = 64
+    epochs: int = 50
+    n_classes: int = 3
+    seed: int = 42
+    rows_per_shard: int = 256
+
+
+# ---------------------------------------------------------------------------
+# Parameters
+
+
+def param_shapes(vocab_size: int, cfg: SequenceConfig) -> dict[str, tuple[int, ...]]:
+    h, shapes = cfg.hidden, {"embedding": (vocab_size, cfg.embedding_dim)}
+    d_in = cfg.embedding_dim
+    for layer in range(cfg.layers):
+        for direction in ("f", "b"):
+            p = f"l{layer}{direction}"
+            shapes[f"{p}_wx"] = (d_in, 4 * h)
+            shapes[f"{p}_wh"] = (h, 4 * h)
+            shapes[f"{p}_b"] = (4 * h,)
+        d_in = 2 * h
+    shapes["att_w"] = (2 * h, 2 * h)
+    shapes["att_v"] = (2 * h,)
+    shapes["out_w"] = (2 * h, cfg.n_classes)
+    shapes["out_b"] = (cfg.n_classes,)
+    return shapes
+
+
+def init_params(vocab_size: int, cfg: SequenceConfig, dtype=np.float32) -> dict[str, np.ndarray]:
+    rng = np.random.default_rng(cfg.seed)
+    params = {}
+    for name, shape in param_shapes(vocab_size, cfg).items():
+        if name == "embedding":
+            w = rng.standard_normal(shape)
+            w[0] = 0.0
+        else:
+            fan = cfg.hidden if name.startswith("l") else shape[0]
+            bound = 1.0 / np.sqrt(fan)
+            w = rng.uniform(-bound, bound, shape)
+        params[name] = w.astype(dtype)
+    return params
+
+
+def flatten(params: dict[str, np.ndarray], names: Sequence[str]) -> np.ndarray:
+    return np.concatenate([params[n].ravel() for n in names])
+
+
+def unflatten(flat: np.ndarray, shapes: dict[str, tuple[int, ...]]) -> dict[str, np.ndarray]:
+    out, i = {}, 0
+    for name, shape in shapes.items():
+        n = int(np.prod(shape))
+        out[name] = flat[i:i + n].reshape(shape)
+        i += n
+    return out
+
+
+# ---------------------------------------------------------------------------
+# Forward and backward pass
+
+
+def _sigmoid(x):
+    return 0.5 * (np.tanh(0.5 * x) + 1.0)
+
+
+def _lstm_forward(x, mask, wx, wh, b):
+    bsz, steps, _ = x.shape
+    hdim = wh.shape[0]
+    h = np.zeros((bsz, hdim), x.dtype)
+    c = np.zeros((bsz, hdim), x.dtype)
+    xz = x @ wx + b
+    out = np.zeros((bsz, steps, hdim), x.dtype)
+    cache = []
+    for t in range(steps):
+        z = xz[:, t] + h @ wh
+        i, f = _sigmoid(z[:, :hdim]), _sigmoid(z[:, hdim:2 * hdim])
+        g, o = np.tanh(z[:, 2 * hdim:3 * hdim]), _sigmoid(z[:, 3 * hdim:])
+        c_new = f * c + i * g
+        tc = np.tanh(c_new)
+        h_new = o * tc
+        m = mask[:, t:t + 1]
+        cache.append((h, c, i, f, g, o, tc, m))
+        out[:, t] = m * h_new
+        c = m * c_new + (1 - m) * c
+        h = m * h_new + (1 - m) * h
+    return out, cache
+
+
+def _lstm_backward(dout, x, cache, wx, wh):
+    """Backpropagation through time; only the recurrent product stays in the time loop,
+    the input and weight gradients are single batched products over all steps."""
+    bsz, steps, _ = x.shape
+    hdim = wh.shape[0]
+    gh = np.zeros((bsz, hdim), x.dtype)
+    gc = np.zeros((bsz, hdim), x.dtype)
+    dz = np.zeros((bsz, steps, 4 * hdim), x.dtype)
+    h_prev_all = np.zeros((bsz, steps, hdim), x.dtype)
+    wh_t = np.ascontiguousarray(wh.T)
+    for t in range(steps - 1, -1, -1):
+        h_prev, c_prev, i, f, g, o, tc, m = cache[t]
+        h_prev_all[:, t] = h_prev
+        dh_new = m * (gh + dout[:, t])
+        dc_new = m * gc + dh_new * o * (1 - tc * tc)
+        z = dz[:, t]
+        z[:, :hdim] = dc_new * g * i * (1 - i)
+        z[:, hdim:2 * hdim] = dc_new * c_prev * f * (1 - f)
+        z[:, 2 * hdim:3 * hdim] = dc_new * i * (1 - g * g)
+        z[:, 3 * hdim:] = dh_new * tc * o * (1 - o)
+        gh = (1 - m) * gh + z @ wh_t
+        gc = (1 - m) * gc + dc_new * f
+    flat_dz = dz.reshape(-1, 4 * hdim)
+    dwx = x.reshape(-1, x.shape[2]).T @ flat_dz
+    dwh = h_prev_all.reshape(-1, hdim).T @ flat_dz
+    db = flat_dz.sum(axis=0)
+    dx = dz @ wx.T
+    return dx, dwx, dwh, db
+
+
+def _reverse_index(lengths: np.ndarray, steps: int) -> np.ndarray:
+    """Per row, the time index that reverses the valid part and leaves padding in place."""
+    t = np.arange(steps)[None, :]
+    n = lengths[:, None]
+    return np.where(t < n, n - 1 - t, t)
+
+
+def _gather_time(x, idx):
+    return np.take_along_axis(x, idx[:, :, None], axis=1)
+
+
+def _dropout(x, rate, rng):
+    if rng is None or rate <= 0:
+        return x, None
+    keep = (rng.random(x.shape) >= rate).astype(x.dtype) / (1 - rate)
+    return x * keep, keep
+
+
+def forward(params, ids, lengths, cfg: SequenceConfig, rng=None):
+    """Logits for a padded batch; ``rng`` enables dropout (training)."""
+    steps = ids.shape[1]
+    mask = (np.arange(steps)[None, :] < lengths[:, None]).astype(params["out_b"].dtype)
+    rev = _reverse_index(lengths, steps)
+    cache = {"ids": ids, "mask": mask, "rev": rev}
+    x, keep = _dropout(params["embedding"][ids], cfg.dropout, rng)
+    cache["emb_keep"] = keep
+    layer_caches = []
+    for layer in range(cfg.layers):
+        if layer > 0:
+            x, keep = _dropout(x, cfg.dropout, rng)
+        else:
+            keep = None
+        p = f"l{layer}"
+        fo, fc = _lstm_forward(x, mask, params[f"{p}f_wx"], params[f"{p}f_wh"], params[f"{p}f_b"])
+        xr = _gather_time(x, rev)
+        bo, bc = _lstm_forward(xr, mask, params[f"{p}b_wx"], params[f"{p}b_wh"], params[f"{p}b_b"])
+        layer_caches.append((x, keep, fc, xr, bc))
+        x = np.concatenate([fo, _gather_time(bo, rev)], axis=2)
+    hs = x
+    u = np.tanh(hs @ params["att_w"])
+    scores = u @ params["att_v"]
+    scores = np.where(mask > 0, scores, -1e30)
+    scores = scores - scores.max(axis=1, keepdims=True)
+    a = np.exp(scores) * mask
+    a = a / a.sum(axis=1, keepdims=True)
+    ctx = (a[:, :, None] * hs).sum(axis=1)
+    ctx_d, keep = _dropout(ctx, cfg.dropout, rng)
+    logits = ctx_d @ params["out_w"] + params["out_b"]
+    cache.update(layers=layer_caches, hs=hs, u=u, a=a, ctx_d=ctx_d, ctx_keep=keep)
+    return logits, cache
+
+
+def row_losses(logits, labels):
+    m = logits.max(axis=1, keepdims=True)
+    lse = m[:, 0] + np.log(np.exp(logits - m).sum(axis=1))
+    return lse - logits[np.arange(len(labels)), labels]
+
+
+def backward(params, cache, logits, labels, cfg: SequenceConfig):
+    """Gradients of the mean cross-entropy of the batch."""
+    grads = {k: np.zeros_like(v) for k, v in params.items()}
+    n = len(labels)
+    p = np.exp(logits - logits.max(axis=1, keepdims=True))
+    p /= p.sum(axis=1, keepdims=True)
+    dlogits = p
+    dlogits[np.arange(n), labels] -= 1
+    dlogits /= n
+    grads["out_w"] = cache["ctx_d"].T @ dlogits
+    grads["out_b"] = dlogits.sum(axis=0)
+    dctx = dlogits @ params["out_w"].T
+    if cache["ctx_keep"] is not None:
+        dctx *= cache["ctx_keep"]
+    hs, u, a, mask = cache["hs"], cache["u"], cache["a"], cache["mask"]
+    dhs = a[:, :, None] * dctx[:, None, :]
+    da = (hs * dctx[:, None, :]).sum(axis=2)
+    ds = a * (da - (a * da).sum(axis=1, keepdims=True)) * mask
+    grads["att_v"] = (u * ds[:, :, None]).sum(axis=(0, 1))
+    dpre = ds[:, :, None] * params["att_v"] * (1 - u * u)
+    grads["att_w"] = hs.reshape(-1, hs.shape[2]).T @ dpre.reshape(-1, dpre.shape[2])
+    dhs += dpre @ params["att_w"].T
+    rev = cache["rev"]
+    dx = dhs
+    for layer in range(cfg.layers - 1, -1, -1):
+        x, keep, fc, xr, bc = cache["layers"][layer]
+        pre = f"l{layer}"
+        hdim = cfg.hidden
+        dfo, dbo = dx[:, :, :hdim], _gather_time(dx[:, :, hdim:], rev)
+        dxf, gwx, gwh, gb = _lstm_backward(dfo, x, fc, params[f"{pre}f_wx"], params[f"{pre}f_wh"])
+        grads[f"{pre}f_wx"], grads[f"{pre}f_wh"], grads[f"{pre}f_b"] = gwx, gwh, gb
+        dxr, gwx, gwh, gb = _lstm_backward(dbo, xr, bc, params[f"{pre}b_wx"], params[f"{pre}b_wh"])
+        grads[f"{pre}b_wx"], grads[f"{pre}b_wh"], grads[f"{pre}b_b"] = gwx, gwh, gb
+        dx = dxf + _gather_time(dxr, rev)
+        if keep is not None:
+            dx = dx * keep
+    if cache["emb_keep"] is not None:
+        dx = dx * cache["emb_keep"]
+    demb = np.zeros_like(params["embedding"])
+    np.add.at(demb, cache["ids"].ravel(), dx.reshape(-1, dx.shape[2]))
+    demb[0] = 0.0
+    grads["embedding"] = demb
+    return grads
+
+
+def adam_step(params, grads, m, v, step, lr, b1=0.9, b2=0.999, eps=1e-8):
+    for k in params:
+        m[k] = b1 * m[k] + (1 - b1) * grads[k]
+        v[k] = b2 * v[k] + (1 - b2) * grads[k] * grads[k]
+        mh = m[k] / (1 - b1 ** step)
+        vh = v[k] / (1 - b2 ** step)
+        params[k] -= (lr * mh / (np.sqrt(vh) + eps)).astype(params[k].dtype)
+
+
+def pad_batch(seqs: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
+    lengths = np.array([max(len(s), 1) for s in seqs])
+    ids = np.zeros((len(seqs), int(lengths.max())), dtype=np.int64)
+    for r, s in enumerate(seqs):
+        ids[r, :len(s)] = s
+    return ids, lengths
+
+
+def local_epoch(params, m, v, step, seqs, labels, cfg: SequenceConfig, rng):
+    """Mini-batch Adam over one shard: batches of similar length, in shuffled order."""
+    order = np.argsort([len(s) for s in seqs], kind="stable")
+    batches = [order[i:i + cfg.batch_size] for i in range(0, len(order), cfg.batch_size)]
+    rng.shuffle(batches)
+    total = 0.0
+    for b in batches:
+        ids, lengths = pad_batch([seqs[i] for i in b])
+        y = np.asarray([labels[i] for i in b])
+        logits, cache = forward(params, ids, lengths, cfg, rng)
+        total += float(row_losses(logits.astype(np.float64), y).sum())
+        grads = backward(params, cache, logits, y, cfg)
+        step += 1
+        adam_step(params, grads, m, v, step, cfg.learning_rate)
+    return step, total
+
+
+def predict_logits(params, seqs, cfg: SequenceConfig, batch: int = 128) -> np.ndarray:
+    """Logits of every sequence, scored in batches of similar length, without dropout."""
+    order = np.argsort([len(s) for s in seqs], kind="stable")
+    logits = np.zeros((len(seqs), cfg.n_classes), dtype=np.float64)
+    for i in range(0, len(order), batch):
+        idx = order[i:i + batch]
+        ids, lengths = pad_batch([seqs[j] for j in idx])
+        lg, _ = forward(params, ids, lengths, cfg, None)
+        logits[idx] = lg
+    return logits
+
+
+# ---------------------------------------------------------------------------
+# Spark orchestration
+
+
+CHUNK = 1 << 20
+STATE_PARTS = ("w", "m", "v")
+
+
+def _to_bytes(a: np.ndarray) -> bytes:
+    buf = io.BytesIO()
+    np.save(buf, a, allow_pickle=False)
+    return buf.getvalue()
+
+
+def _from_bytes(b: bytes) -> np.ndarray:
+    return np.load(io.BytesIO(b), allow_pickle=False)
+
+
+def _shard_trainer(state_bc, shapes, cfg_dict, epoch: int):
+    def train_shard(pdf: pd.DataFrame) -> pd.DataFrame:
+        cfg = SequenceConfig(**cfg_dict)
+        flat_w, flat_m, flat_v, step = state_bc.value
+        params = {k: x.copy() for k, x in unflatten(flat_w, shapes).items()}
+        m = {k: x.copy() for k, x in unflatten(flat_m, shapes).items()}
+        v = {k: x.copy() for k, x in unflatten(flat_v, shapes).items()}
+        shard = int(pdf["shard"].iloc[0])
+        rng = np.random.default_rng([cfg.seed, epoch, shard])
+        pdf = pdf.sort_values("id_str")
+        seqs = [list(s) for s in pdf["token_ids"]]
+        labels = pdf["label_id"].astype(int).tolist()
+        new_step, loss_sum = local_epoch(params, m, v, step, seqs, labels, cfg, rng)
+        n = len(seqs)
+        rows = []
+        names = list(shapes)
+        for part, state in zip(STATE_PARTS, (params, m, v)):
+            flat = flatten(state, names).astype(np.float32) * n
+            for c in range(0, len(flat), CHUNK):
+                rows.append((part, c // CHUNK, n, _to_bytes(flat[c:c + CHUNK]), loss_sum, new_step - step))
+        return pd.DataFrame(rows, columns=["part", "chunk", "rows", "data", "loss_sum", "steps"])
+
+    def train(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frames = [c for c in chunks if len(c)]
+        if not frames:
+            return
+        rows = pd.concat(frames, ignore_index=True)
+        for _, shard_rows in rows.groupby("shard", sort=True):
+            yield train_shard(shard_rows)
+    return train
+
+
+def _sum_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
+    total = None
+    for b in pdf["data"]:
+        a = _from_bytes(b).astype(np.float64)
+        total = a if total is None else total + a
+    rows = int(pdf["rows"].sum())
+    return pd.DataFrame({"part": [pdf["part"].iloc[0]], "chunk": [int(pdf["chunk"].iloc[0])],
+                         "data": [_to_bytes((total / rows).astype(np.float32))]})
+
+
+def _scorer(weights_bc, shapes, cfg_dict):
+    def score(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cfg = SequenceConfig(**cfg_dict)
+        params = unflatten(weights_bc.value, shapes)
+        for pdf in chunks:
+            seqs = [list(s) for s in pdf["token_ids"]]
+            logits = predict_logits(params, seqs, cfg) if seqs else np.zeros((0, cfg.n_classes))
+            out = pdf.drop(columns=["token_ids"]).copy()
+            out["logits"] = [list(map(float, r)) for r in logits]
+            yield out
+    return score
+
+
+def score_sequences(df: DataFrame, flat_weights: np.ndarray, shapes, cfg: SequenceConfig) -> DataFrame:
+    """Add ``logits`` for every row of ``df`` (which holds ``token_ids``), weights broadcast."""
+    spark = df.sparkSession
+    ship_package(spark)
+    bc = spark.sparkContext.broadcast(flat_weights)
+    fields = [f for f in df.schema.fields if f.name != "token_ids"]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + ", logits array<double>"
+    return df.mapInPandas(_scorer(bc, shapes, asdict(cfg)), schema)
+
+
+def partition_keys(spark, n: int) -> list[int]:
+    """For each partition 0..n-1, a long key that hash partitioning into ``n`` sends there.
+
+    Repartitioning shard rows by these keys puts exactly one shard in each task, so
+    all shards train in parallel; found with the same hash Spark partitions by.
+    """
+    found: dict[int, int] = {}
+    limit = 64 * n
+    while len(found) < n:
+        probe = spark.range(0, limit).select("id", F.expr(f"pmod(hash(id), {n})").alias("p"))
+        found = {r.p: r.k for r in probe.groupBy("p").agg(F.min("id").alias("k")).collect()}
+        limit *= 4
+    return [int(found[p]) for p in range(n)]
+
+
+def _load_epochs(spark, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+HISTORY_SCHEMA = ("epoch int, train_loss double, evaluation_loss double, evaluation_accuracy double, "
+                  "evaluation_f1 double")
+
+
+def train_sequence_classifier(train: DataFrame, validation: DataFrame, vocab_size: int, checkpoint_dir: str,
+                              cfg: SequenceConfig = SequenceConfig(),
+                              classes: Sequence[str] = CLASSES) -> DataFrame:
+    """Train for ``cfg.epochs`` epochs, resuming after the latest epoch saved under
+    ``checkpoint_dir``; returns the per-epoch history.
+
+    ``train`` and ``validation`` hold ``id_str, token_ids, label_id``. Every epoch's
+    averaged state (weights and optimiser moments) is written to
+    ``checkpoint_dir/state/epoch=N`` and its scores to ``checkpoint_dir/history``.
+    """
+    spark = train.sparkSession
+    ship_package(spark)
+    shapes = param_shapes(vocab_size, cfg)
+    names = list(shapes)
+    n_train = train.count()
+    n_shards = max(1, -(-n_train // cfg.rows_per_shard))
+    keys = partition_keys(spark, n_shards)
+    shard = (seeded_hash("id_str", cfg.seed) % n_shards).cast("int")
+    sharded = (train.select("id_str", "token_ids", "label_id")
+               .withColumn("shard", shard)
+               .withColumn("shard_key", F.element_at(F.array(*[F.lit(k).cast("long") for k in keys]), shard + 1)))
+    sharded.write.mode("overwrite").parquet(f"{checkpoint_dir}/shards")
+    sharded = spark.read.parquet(f"{checkpoint_dir}/shards")
+    history_path, state_path = f"{checkpoint_dir}/history", f"{checkpoint_dir}/state"
+    done = _load_epochs(spark, history_path)
+    start = 0
+    if done is not None and not done.isEmpty():
+        start = done.agg(F.max("epoch")).first()[0] + 1
+        state = spark.read.parquet(f"{state_path}/epoch={start - 1}")
+        flat, step = _assemble(state.collect(), names, shapes)
+    else:
+        p0 = init_params(vocab_size, cfg)
+        zeros = flatten({k: np.zeros_like(x) for k, x in p0.items()}, names)
+        flat, step = (flatten(p0, names), zeros, zeros.copy()), 0
+    out_schema = "part string, chunk int, rows long, data binary, loss_sum double, steps long"
+    for epoch in range(start, cfg.epochs):
+        bc = spark.sparkContext.broadcast((*flat, step))
+        local = (sharded.repartition(n_shards, "shard_key")
+                 .mapInPandas(_shard_trainer(bc, shapes, asdict(cfg), epoch), out_schema))
+        local.write.mode("overwrite").parquet(f"{checkpoint_dir}/_local")
+        local = spark.read.parquet(f"{checkpoint_dir}/_local")
+        totals = (local.filter((F.col("part") == "w") & (F.col("chunk") == 0))
+                  .agg(F.sum("loss_sum").alias("loss"), F.sum("rows").alias("rows"),
+                       F.max("steps").alias("steps")).first())
+        merged = local.groupBy("part", "chunk").applyInPandas(_sum_chunks, "part string, chunk int, data binary")
+        merged.withColumn("step", F.lit(step + int(totals["steps"]))) \
+            .write.mode("overwrite").parquet(f"{state_path}/epoch={epoch}")
+        flat, step = _assemble(spark.read.parquet(f"{state_path}/epoch={epoch}").collect(), names, shapes)
+        bc.unpersist()
+        val = _validation_scores(validation, flat[0], shapes, cfg, classes)
+        row = (epoch, totals["loss"] / totals["rows"], *val)
+        spark.createDataFrame([row], HISTORY_SCHEMA).write.mode("append").parquet(history_path)
+        log.info("epoch %d: train loss %.4f, validation loss %s, accuracy %s", epoch, row[1], val[0], val[1])
+    return spark.read.parquet(history_path).select("epoch", "train_loss", "evaluation_loss",
+                                                   "evaluation_accuracy", "evaluation_f1")
+
+
+def _assemble(rows, names, shapes):
+    parts = {}
+    step = 0
+    for r in sorted(rows, key=lambda r: (r.part, r.chunk)):
+        parts.setdefault(r.part, []).append(_from_bytes(r.data))
+        step = int(r.step)
+    flat = tuple(np.concatenate(parts[p]).astype(np.float32) for p in STATE_PARTS)
+    return flat, step
+
+
+def _validation_scores(validation: DataFrame, flat_w, shapes, cfg, classes):
+    scored = score_sequences(validation.select("id_str", "token_ids", "label_id"), flat_w, shapes, cfg)
+    with_pred = scored.select(
+        "label_id", "logits",
+        (F.array_position(F.col("logits"), F.array_max("logits")) - 1).cast("int").alias("pred"))
+    named = with_pred.select(
+        F.element_at(F.array(*[F.lit(c) for c in classes]), F.col("label_id") + 1).alias("true_label"),
+        F.element_at(F.array(*[F.lit(c) for c in classes]), F.col("pred") + 1).alias("predicted_label"),
+        ev.row_cross_entropy("logits", "label_id").alias("loss"))
+    summary = ev.summary_columns(len(classes))
+    agg = named.agg(F.avg("loss").alias("loss"), *ev.pair_counts(classes))
+    r = agg.select("loss", summary["accuracy"].alias("acc"), summary["f1_weighted"].alias("f1")).first()
+    return r["loss"], r["acc"], r["f1"]
+
+
+def best_epoch(history: DataFrame) -> int:
+    """The saved epoch with the lowest validation loss (the earliest on ties)."""
+    r = history.filter(F.col("evaluation_loss").isNotNull()).orderBy("evaluation_loss", "epoch").first()
+    return int(r.epoch)
+
+
+def load_weights(spark, checkpoint_dir: str, epoch: int, vocab_size: int, cfg: SequenceConfig):
+    shapes = param_shapes(vocab_size, cfg)
+    flat, _ = _assemble(spark.read.parquet(f"{checkpoint_dir}/state/epoch={epoch}").collect(),
+                        list(shapes), shapes)
+    return flat[0], shapes
