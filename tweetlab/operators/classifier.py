@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -59,7 +60,9 @@ def train_classifier(train: DataFrame, validation: DataFrame | None, vocab: Data
                      tol: float = 1e-4) -> FittedClassifier:
     """Fit an L1-regularised model per strength and keep the best on validation.
 
-    Rows whose label is not a class name are skipped (their id is -1).
+    The candidate fits are submitted from parallel threads, so their Spark jobs share
+    the cluster instead of running one after another. Rows whose label is not a
+    class name are skipped (their id is -1).
     """
     cv = CountVectorizerModel.from_vocabulary(vocabulary_tokens(vocab), inputCol="_tokens",
                                               outputCol="features", binary=True)
@@ -70,22 +73,27 @@ def train_classifier(train: DataFrame, validation: DataFrame | None, vocab: Data
 
     train_x = prepared(train).select("features", "label").cache()
     val_x = prepared(validation).select("features", "label").cache() if validation is not None else None
-    best: FittedClassifier | None = None
+
+    def fit(reg: float) -> FittedClassifier:
+        lr = LogisticRegression(family="multinomial", regParam=reg, elasticNetParam=1.0,
+                                maxIter=max_iter, tol=tol, featuresCol="features", labelCol="label")
+        fitted = lr.fit(train_x)
+        acc = _accuracy(fitted.transform(val_x)) if val_x is not None else None
+        log.info("regParam %s: validation accuracy %s", reg, acc)
+        return FittedClassifier(PipelineModel(stages=[cv, fitted]), tuple(classes), acc, reg)
+
+    candidates = list(reg_params) if val_x is not None else list(reg_params)[:1]
     try:
-        for reg in reg_params:
-            lr = LogisticRegression(family="multinomial", regParam=reg, elasticNetParam=1.0,
-                                    maxIter=max_iter, tol=tol, featuresCol="features", labelCol="label")
-            fitted = lr.fit(train_x)
-            acc = _accuracy(fitted.transform(val_x)) if val_x is not None else None
-            log.info("regParam %s: validation accuracy %s", reg, acc)
-            if best is None or (acc is not None and (best.validation_accuracy or -1) < acc):
-                best = FittedClassifier(PipelineModel(stages=[cv, fitted]), tuple(classes), acc, reg)
-            if val_x is None:
-                break
+        with ThreadPoolExecutor(max_workers=len(candidates)) as pool:
+            fits = list(pool.map(fit, candidates))
     finally:
         train_x.unpersist()
         if val_x is not None:
             val_x.unpersist()
+    best = fits[0]
+    for f in fits[1:]:
+        if (f.validation_accuracy or -1) > (best.validation_accuracy or -1):
+            best = f
     return best
 
 
