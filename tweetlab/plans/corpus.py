@@ -244,3 +244,14 @@ def line_word_count(tweets: DataFrame) -> DataFrame:
     """Classic word count on the five delimiters of a line tokenizer."""
     return counts.word_count(tweets, "full_text", delimiters=LINE_DELIMITERS)
 
+
+
+# The top-level columns of the tweet table, in table order.
+TWEET_COLUMNS = ("id_str", "id", "created_at", "collected_at", "full_text", "text", "truncated", "lang",
+                 "user", "entities", "in_reply_to_status_id_str", "retweeted_status_id_str", "place",
+                 "retweet_count", "favorite_count", "source", "possibly_sensitive")
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS position, "
+    f"100.0 * count(*) FILTER (WHERE \"{c}\" IS NULL) / count(*) AS null_pct FROM raw_tweets"
+    for i, c in enumerate(TWEET_COLUMNS))
