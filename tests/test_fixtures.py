@@ -145,3 +145,11 @@ def test_absent_classes_and_empty(spark):
     assert abs(report["macro avg"].recall - 0.5 / 3) < 1e-12
     empty = df.limit(0)
     assert evaluation.summary_metrics(empty).count() == 0
+
+
+def test_histogram_bins(spark):
+    df = spark.createDataFrame([(["a"] * n, ["u"]) for n in range(0, 11)], "hashtags array<string>, urls array<string>")
+    got = {(r.kind, r.n_entities): r.tweets for r in entities.entity_histogram(df, bins=5).collect()}
+    assert sum(v for (k, _), v in got.items() if k == "hashtag") == 11
+    assert got[("url", 1)] == 11
+    assert max(b for (k, b) in got if k == "hashtag") == 5

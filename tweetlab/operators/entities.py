@@ -116,14 +116,26 @@ def top_terms_per_group(counts: DataFrame, group: str, k: int) -> DataFrame:
     return ranked.filter(F.col("rank") <= k).select(group, "rank", "term", "count")
 
 
-def entity_histogram(df: DataFrame) -> DataFrame:
-    """``kind, n_entities, tweets``: how many rows carry each number of tags or URLs."""
+def entity_histogram(df: DataFrame, bins: int | None = None) -> DataFrame:
+    """``kind, n_entities, tweets``: how many rows carry each number of tags or URLs.
+
+    With ``bins``, counts are grouped instead into that many equal-width bins per kind
+    between the kind's smallest and largest count (``n_entities`` is then the 1-based
+    bin); the range comes from one small aggregate.
+    """
     per_kind = F.array(
         F.struct(F.lit(HASHTAG).alias("kind"), F.size("hashtags").cast("int").alias("n_entities")),
         F.struct(F.lit(URL).alias("kind"), F.size("urls").cast("int").alias("n_entities")),
     )
-    return (df.select(F.inline(per_kind)).groupBy("kind", "n_entities")
-            .agg(F.count(F.lit(1)).alias("tweets")))
+    sizes = df.select(F.inline(per_kind))
+    if bins is None:
+        return sizes.groupBy("kind", "n_entities").agg(F.count(F.lit(1)).alias("tweets"))
+    ranges = sizes.groupBy("kind").agg(F.min("n_entities").alias("lo"), F.max("n_entities").alias("hi"))
+    bucket = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
+        F.least(F.width_bucket("n_entities", "lo", "hi", F.lit(bins)), F.lit(bins)))
+    return (sizes.join(F.broadcast(ranges), "kind")
+            .select("kind", bucket.cast("int").alias("n_entities"))
+            .groupBy("kind", "n_entities").agg(F.count(F.lit(1)).alias("tweets")))
 
 
 def user_entity_counts(df: DataFrame, user_col: str = "user_id_str") -> DataFrame:

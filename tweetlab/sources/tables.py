@@ -14,3 +14,22 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, stored as ``<name>.parquet``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row per line of the text files under ``path`` (column ``value``)."""
+    return spark.read.text(path)
+
+
+class MissingColumnsError(ValueError):
+    """A table lacks columns a job requires."""
+
+
+def read_labeled(spark: SparkSession, path: str,
+                 required: tuple[str, ...] = ("cleaned_text", "sentiment_label")) -> DataFrame:
+    """A labelled Parquet table; fails when a required column is missing."""
+    df = spark.read.parquet(path)
+    missing = [c for c in required if c not in df.columns]
+    if missing:
+        raise MissingColumnsError(f"{path} lacks {', '.join(missing)}")
+    return df
