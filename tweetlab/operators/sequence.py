@@ -11,9 +11,9 @@ seeded hash to shards of a few hundred rows, one shard per task; each epoch
 broadcasts the current weights, and ``mapInPandas`` runs mini-batch Adam steps on
 every shard in parallel. The shards'
 weights and optimiser moments are averaged, weighted by rows, with a grouped
-aggregation over fixed-size chunks, so no task and not the driver ever holds more
-than one copy of the model per shard being merged (federated averaging: McMahan et
-al., 2017). Validation scores the whole validation split after every epoch, and the
+aggregation over fixed-size chunks, so each merge task holds one chunk per shard and
+Spark's driver receives only the merged model (federated averaging: McMahan et al.,
+2017). Validation scores the whole validation split after every epoch, and the
 averaged weights of every epoch are saved as a Parquet table, so a stopped run
 resumes from its latest saved epoch.
 
@@ -44,7 +44,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class SequenceConfig:
-    """Network and training settings; the defaults are the reference configuration."""
+    """Network and training settings; the defaults are the full-size network."""
 
     embedding_dim: int = 128
     hidden: int = 256
