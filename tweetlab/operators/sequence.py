@@ -368,13 +368,16 @@ def _shard_trainer(state_bc, shapes, cfg_dict, epoch: int):
 
 
 def _sum_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Row-weighted mean of one chunk over the shards, with the epoch's loss totals."""
     total = None
     for b in pdf["data"]:
         a = _from_bytes(b).astype(np.float64)
         total = a if total is None else total + a
     rows = int(pdf["rows"].sum())
     return pd.DataFrame({"part": [pdf["part"].iloc[0]], "chunk": [int(pdf["chunk"].iloc[0])],
-                         "data": [_to_bytes((total / rows).astype(np.float32))]})
+                         "data": [_to_bytes((total / rows).astype(np.float32))],
+                         "rows": [rows], "loss_sum": [float(pdf["loss_sum"].sum())],
+                         "steps": [int(pdf["steps"].max())]})
 
 
 def _scorer(weights_bc, shapes, cfg_dict):
@@ -434,7 +437,9 @@ def train_sequence_classifier(train: DataFrame, validation: DataFrame, vocab_siz
 
     ``train`` and ``validation`` hold ``id_str, token_ids, label_id``. Every epoch's
     averaged state (weights and optimiser moments) is written to
-    ``checkpoint_dir/state/epoch=N`` and its scores to ``checkpoint_dir/history``.
+    ``checkpoint_dir/state/epoch=N`` and its scores to ``checkpoint_dir/history``; the
+    epoch with the lowest validation loss is recorded in ``checkpoint_dir/best`` and
+    its weights load with :func:`load_weights`.
     """
     spark = train.sparkSession
     ship_package(spark)
@@ -465,22 +470,23 @@ def train_sequence_classifier(train: DataFrame, validation: DataFrame, vocab_siz
         bc = spark.sparkContext.broadcast((*flat, step))
         local = (sharded.repartition(n_shards, "shard_key")
                  .mapInPandas(_shard_trainer(bc, shapes, asdict(cfg), epoch), out_schema))
-        local.write.mode("overwrite").parquet(f"{checkpoint_dir}/_local")
-        local = spark.read.parquet(f"{checkpoint_dir}/_local")
-        totals = (local.filter((F.col("part") == "w") & (F.col("chunk") == 0))
-                  .agg(F.sum("loss_sum").alias("loss"), F.sum("rows").alias("rows"),
-                       F.max("steps").alias("steps")).first())
-        merged = local.groupBy("part", "chunk").applyInPandas(_sum_chunks, "part string, chunk int, data binary")
-        merged.withColumn("step", F.lit(step + int(totals["steps"]))) \
+        merged = local.groupBy("part", "chunk").applyInPandas(
+            _sum_chunks, "part string, chunk int, data binary, rows long, loss_sum double, steps long")
+        merged.withColumn("step", F.col("steps") + F.lit(step)) \
             .write.mode("overwrite").parquet(f"{state_path}/epoch={epoch}")
+        totals = spark.read.parquet(f"{state_path}/epoch={epoch}").select("loss_sum", "rows").first()
+        totals = {"loss": totals["loss_sum"], "rows": totals["rows"]}
         flat, step = _assemble(spark.read.parquet(f"{state_path}/epoch={epoch}").collect(), names, shapes)
         bc.unpersist()
         val = _validation_scores(validation, flat[0], shapes, cfg, classes)
         row = (epoch, totals["loss"] / totals["rows"], *val)
         spark.createDataFrame([row], HISTORY_SCHEMA).write.mode("append").parquet(history_path)
         log.info("epoch %d: train loss %.4f, validation loss %s, accuracy %s", epoch, row[1], val[0], val[1])
-    return spark.read.parquet(history_path).select("epoch", "train_loss", "evaluation_loss",
-                                                   "evaluation_accuracy", "evaluation_f1")
+    history = spark.read.parquet(history_path).select("epoch", "train_loss", "evaluation_loss",
+                                                      "evaluation_accuracy", "evaluation_f1")
+    spark.createDataFrame([(best_epoch(history),)], "epoch int") \
+        .write.mode("overwrite").parquet(f"{checkpoint_dir}/best")
+    return history
 
 
 def _assemble(rows, names, shapes):
