@@ -22,3 +22,23 @@ CASES = [
 def test_matches_sql(spark, data_root, query, sql, folder):
     path = f"{data_root}/{folder}"
     assert assert_matches(query(spark, path), sql, path) > 0
+
+
+def test_entities_from_text_matches_python_regex(spark, data_root):
+    import re
+    from collections import Counter
+
+    import duckdb
+
+    folder = f"{data_root}/odd"
+    url = re.compile(r"https?://\S+")
+    tag = re.compile(r"(?<![\w&])#(\w+)")
+    expected = Counter()
+    for id_str, text in duckdb.sql(f"SELECT id_str, full_text FROM '{folder}/raw_tweets.parquet'").fetchall():
+        text = text or ""
+        urls = url.findall(text)
+        tags = tag.findall(url.sub("", text))
+        expected[(id_str, tuple(tags), tuple(urls))] += 1
+    got = Counter((r.id_str, tuple(r.hashtags), tuple(r.urls))
+                  for r in q.entities_from_text(spark, folder).collect())
+    assert got == expected
