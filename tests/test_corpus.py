@@ -16,6 +16,7 @@ CASES = [
     (q.assign_batches, q.ASSIGN_BATCHES_SQL),
     (q.encode_tokens, q.ENCODE_TOKENS_SQL),
     (q.vocabulary_coverage, q.VOCABULARY_COVERAGE_SQL),
+    (q.repeated_cleaned_texts, q.REPEATED_CLEANED_TEXTS_SQL),
 ]
 
 

@@ -255,3 +255,21 @@ NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, {i + 1} AS position, "
     f"100.0 * count(*) FILTER (WHERE \"{c}\" IS NULL) / count(*) AS null_pct FROM raw_tweets"
     for i, c in enumerate(TWEET_COLUMNS))
+
+
+def repeated_cleaned_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned texts shared by more than one tweet: how many tweets and rows carry each.
+
+    Repeated texts (an automated account's near-identical posts, copies of a tweet)
+    weigh on vocabulary counts and can leak between training and evaluation splits.
+    Partial aggregation absorbs a text that a large share of rows repeat.
+    """
+    cleaned = corpus.clean_tweets(_tweets(spark, data_dir))
+    grouped = cleaned.groupBy("cleaned_text").agg(F.countDistinct("id_str").alias("tweets"),
+                                                  F.count(F.lit(1)).alias("rows"))
+    return grouped.filter(F.col("tweets") >= 2)
+
+
+REPEATED_CLEANED_TEXTS_SQL = f"""WITH {CLEANED_SQL}
+SELECT cleaned_text, CAST(count(DISTINCT id_str) AS BIGINT) AS tweets, CAST(count(*) AS BIGINT) AS rows
+FROM long_enough GROUP BY cleaned_text HAVING count(DISTINCT id_str) >= 2"""
