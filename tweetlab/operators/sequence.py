@@ -125,8 +125,9 @@ def _lstm_forward(x, mask, wx, wh, b):
     cache = []
     for t in range(steps):
         z = xz[:, t] + h @ wh
-        i, f = _sigmoid(z[:, :hdim]), _sigmoid(z[:, hdim:2 * hdim])
-        g, o = np.tanh(z[:, 2 * hdim:3 * hdim]), _sigmoid(z[:, 3 * hdim:])
+        gates = _sigmoid(z)
+        i, f, o = gates[:, :hdim], gates[:, hdim:2 * hdim], gates[:, 3 * hdim:]
+        g = np.tanh(z[:, 2 * hdim:3 * hdim])
         c_new = f * c + i * g
         tc = np.tanh(c_new)
         h_new = o * tc
