@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tweetlab.operators import labels as lab
 from tweetlab.plans.ingest import tweet_fields
 from tweetlab.sources import json_lines as jl
+from tweetlab.sources import versioned
 
 # Tweet times look like "Sun Mar 01 00:07:27 +0000 2026". Spark cannot parse the
 # day-of-week field, so it is matched and dropped, and the year moved to the front.
@@ -76,9 +77,46 @@ def start_entity_counts(lines: DataFrame, out_dir: str, trigger: dict | None = N
     return _start(lines, os.path.join(out_dir, "_checkpoint"), handle, trigger)
 
 
+SNAPSHOT_PREFIX = "upto="
+
+
 def current_entity_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current totals: the latest compacted snapshot plus the batches written after it."""
     deltas = _read_batches(spark, os.path.join(out_dir, "counts"), "term string, count bigint, batch_id int")
-    return deltas.groupBy("term").agg(F.sum("count").cast("long").alias("count"))
+    snapshots_root = os.path.join(out_dir, "snapshots")
+    done = versioned.versions(spark, snapshots_root, SNAPSHOT_PREFIX)
+    parts = deltas.select("term", "count")
+    if done:
+        upto = done[-1]
+        snapshot = spark.read.parquet(os.path.join(snapshots_root, f"{SNAPSHOT_PREFIX}{upto}"))
+        parts = snapshot.unionByName(deltas.filter(F.col("batch_id") > upto).select("term", "count"))
+    return parts.groupBy("term").agg(F.sum("count").cast("long").alias("count"))
+
+
+def compact_entity_counts(spark: SparkSession, out_dir: str) -> int | None:
+    """Fold every committed batch into a snapshot of totals; returns the last batch folded.
+
+    Later reads start from the snapshot and add only newer batches, so reading the
+    result does not grow with the number of batches. Batch folders are kept.
+    """
+    try:
+        latest = spark.read.parquet(os.path.join(out_dir, "counts")).agg(F.max("batch_id")).first()[0]
+    except AnalysisException:
+        return None
+    done = versioned.versions(spark, os.path.join(out_dir, "snapshots"), SNAPSHOT_PREFIX)
+    if latest is None or (done and done[-1] >= latest):
+        return done[-1] if done else None
+    deltas = spark.read.parquet(os.path.join(out_dir, "counts")).filter(F.col("batch_id") <= latest)
+    base = None
+    if done:
+        base = spark.read.parquet(os.path.join(out_dir, "snapshots", f"{SNAPSHOT_PREFIX}{done[-1]}"))
+        deltas = deltas.filter(F.col("batch_id") > done[-1])
+    parts = deltas.select("term", "count")
+    if base is not None:
+        parts = base.unionByName(parts)
+    totals = parts.groupBy("term").agg(F.sum("count").cast("long").alias("count"))
+    totals.write.mode("errorifexists").parquet(os.path.join(out_dir, "snapshots", f"{SNAPSHOT_PREFIX}{latest}"))
+    return latest
 
 
 # -- tweet ingest --------------------------------------------------------------
