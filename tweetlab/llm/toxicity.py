@@ -42,9 +42,10 @@ class Fit:
     positives: int = 2_500
     unlabelled: int = 6_000
     surprise: float = 8.0
-    precision: float = 0.5
+    precision: float = 0.7
     max_features: int = 4_000
-    steps: int = 600
+    steps: int = 300
+    tolerance: float = 0.05
     rate: float = 0.5
     shrink: float = 1e-4
 
@@ -106,7 +107,7 @@ def fit_weights(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior:
         p_margin, u_margin = p @ w + b, u @ w + b
         p_toxic, u_toxic = np.exp(-np.logaddexp(0, -p_margin)), np.exp(-np.logaddexp(0, -u_margin))
         negative = np.logaddexp(0, u_margin).mean() - prior * np.logaddexp(0, p_margin).mean()
-        if negative >= 0:
+        if negative >= -fit.tolerance:
             p_step, u_step = np.full(len(p), -prior / len(p)), u_toxic / len(u)
         else:
             p_step, u_step = prior * p_toxic / len(p), -u_toxic / len(u)
