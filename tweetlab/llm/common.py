@@ -58,7 +58,7 @@ def map_texts(df: DataFrame, text: str, added: T.StructType,
             for first in range(0, whole.num_rows, _SLICE_ROWS):
                 batch = whole.slice(first, _SLICE_ROWS)
                 values = apply(batch.column(at).cast(pa.binary()).to_pylist())
-                new = [pa.array(v, f.type) for v, f in zip(values, arrow, strict=True)]
+                new = [v if isinstance(v, pa.Array) else pa.array(v, f.type) for v, f in zip(values, arrow, strict=True)]
                 yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in places), *new],
                                                  names=schema.names)
 
