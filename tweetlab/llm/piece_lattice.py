@@ -15,7 +15,8 @@ from dataclasses import dataclass, field
 import numpy as np
 
 SPACE = "▁"
-_CACHED = 500_000
+#: Bounds of what a worker remembers: segments, their beginnings, and pairs of pieces.
+_SEGMENTS, _BEGINNINGS, _PAIRS = 250_000, 500_000, 100_000
 _NONE = -np.inf
 
 
@@ -32,6 +33,7 @@ class PieceModel:
     _neighbours: dict[tuple[str, str], float] = field(default_factory=dict, repr=False)
     _segments: dict[str, tuple[int, ...]] = field(default_factory=dict, repr=False)
     _joins: dict[str, tuple[float, str, str] | None] = field(default_factory=dict, repr=False)
+    _ends: dict[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
         self.longest = max(map(len, self.ids), default=1)
@@ -85,7 +87,7 @@ class PieceModel:
         key = (before, piece)
         weight = self._neighbours.get(key)
         if weight is None:
-            if len(self._neighbours) >= _CACHED:
+            if len(self._neighbours) >= _PAIRS:
                 self._neighbours.clear()
             weight = self._neighbours[key] = 0.0 if self.stay_apart(before, piece) else _NONE
         return weight
@@ -149,6 +151,34 @@ class PieceModel:
                         break
         return best, last
 
+    def last_pieces(self, text: str) -> list[str | None]:
+        """The last piece of each beginning of a segment.
+
+        For a merging model it depends on nothing that follows, so words that begin alike share it.
+        """
+        if not self.merges or len(text) > 64:
+            return self.walk(text, 0, "")[1]
+        known, last, done = self._ends, [None] * (len(text) + 1), 0
+        last[0] = ""
+        while done < len(text) and (piece := known.get(text[:done + 1])) is not None:
+            done += 1
+            last[done] = piece
+        if len(known) + len(text) > _BEGINNINGS:
+            known.clear()
+        ids, longest, pair = self.ids, self.longest, self._neighbours.get
+        for end in range(done + 1, len(text) + 1):
+            for start in range(max(0, end - longest), end):
+                prior = last[start]
+                if prior is None:
+                    continue
+                piece = text[start:end]
+                if piece in ids or end - start == 1:
+                    step = pair((prior, piece))
+                    if (self.step(prior, piece) if step is None else step) == 0:
+                        last[end] = known[text[:end]] = piece
+                        break
+        return last
+
     def piece_ids(self, piece: str) -> list[int]:
         known = self.ids.get(piece)
         return [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]
@@ -168,9 +198,9 @@ class PieceModel:
         for part in self._parts.findall(text):
             ids = known.get(part)
             if ids is None:
-                ids = tuple(self.trace(self.walk(part, 0, "")[1], 0, len(part)))
+                ids = tuple(self.trace(self.last_pieces(part), 0, len(part)))
                 if len(part) <= 64:
-                    if len(known) >= _CACHED:
+                    if len(known) >= _SEGMENTS:
                         known.clear()
                     known[part] = ids
             out += ids
@@ -179,9 +209,9 @@ class PieceModel:
     def weigh_parts(self, text: str) -> float:
         return 0.0 if self.merges else sum(self.walk(p, 0, "")[0][-1] for p in self._parts.findall(text))
 
-    def cuts(self, text: str) -> tuple[int, int] | None:
-        """The first and the last place in ``text`` that no piece can cross."""
-        places = [m.start() for m in self._cuts.finditer(text)] if self._cuts else []
+    def cuts(self, text: str, begin: int = 0) -> tuple[int, int] | None:
+        """The first (from ``begin`` on) and the last place in ``text`` that no piece can cross."""
+        places = [m.start() for m in self._cuts.finditer(text, begin)] if self._cuts else []
         return (places[0], places[-1]) if places else None
 
 
@@ -224,9 +254,9 @@ def transfer(model: PieceModel, chunk: Chunk) -> np.ndarray:
     t = chunk.text
     into, out = states(model, t, chunk.begin, chunk.is_first), states(model, t, chunk.end, chunk.is_last)
     matrix = np.full((len(into), len(out)), _NONE)
-    cut = model.cuts(t[chunk.begin:chunk.end])
-    low, high = (chunk.begin + c for c in cut) if cut else (0, 0)
-    if cut and low >= chunk.begin + model.longest and high <= chunk.end - 1:
+    cut = model.cuts(t[:chunk.end], chunk.begin + model.longest)
+    if cut and cut[1] < chunk.end:
+        low, high = cut
         body = model.weigh_parts(t[low:high])
         tail = model.walk(t[:chunk.end], high, "")
         ends = np.array([_arrive(model, tail, t, s, chunk.end) for s in out])
