@@ -3,9 +3,12 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches
 from tweetlab.plans import ingest
+from tweetlab.sources import json_lines as jl
+from tweetlab.sources.counts import MalformedCountLine, write_counts
 
 WS = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85"
 
@@ -110,5 +113,33 @@ def test_count_merge_matches_sql(spark, folder):
     assert assert_matches(ingest.count_merge_job(spark, folder), ingest.COUNT_MERGE_JOB_SQL, folder) > 0
 
 
-def test_strict_read_gives_nothing_on_bad_lines(spark, folder):
-    assert ingest.read_counts_strict(spark, folder).count() == 0
+def test_strict_read_names_a_bad_line(spark, folder):
+    with pytest.raises(MalformedCountLine, match=r"malformed count line .+:\d+"):
+        ingest.read_counts_strict(spark, folder)
+
+
+def test_strict_json_agrees_with_python(spark):
+    """The texts are corrupted on purpose."""
+    texts = ['{"a":1}', '{"a":1}{"b":2}', '{"a":1}}', '{"a":1} junk}', '{"a":1,"a":2}', '{"a":1},{"b":2}', '[1],[2]', '[]',
+             '{"a":"]"}', "{'a':1}", '"x"', '1', '1 2', 'null', '{"a":1}]', '', '{"a":', '{"a":"é\\u00e9"}', '1,2', '],[']
+
+    def valid(text):
+        try:
+            json.loads(text)
+        except ValueError:
+            return False
+        return True
+
+    rows = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)], "file_name string, line_no long, value string")
+    parsed = {r.line_no: (r.ok, r.reason) for r in jl.parse_lines(rows).select(
+        "line_no", "reason", jl.strict_json(F.col("value")).isNotNull().alias("ok")).collect()}
+    for i, t in enumerate(texts):
+        assert parsed[i][0] == valid(t), t
+        assert (parsed[i][1] == jl.GOOD) == (valid(t) and isinstance(json.loads(t), dict)), t
+
+
+def test_counts_keep_any_term_and_their_order(spark, tmp_path):
+    terms = ["a\u2028b", "x\u0085", "two\nlines", "é", "Z", "\U0001f600", *(f"t{i}" for i in range(500))]
+    counts = spark.createDataFrame([(t, i) for i, t in enumerate(terms)], "term string, count long").repartition(7)
+    got = [tuple(r) for r in write_counts(counts, str(tmp_path / "counts")).collect()]
+    assert got == sorted(((t, i) for i, t in enumerate(terms)), key=lambda r: r[0].encode())

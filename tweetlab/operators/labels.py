@@ -53,3 +53,23 @@ def label_upsert(labels: DataFrame, current: DataFrame | None = None) -> DataFra
     if current is not None:
         updates = current.select(*LABEL_COLUMNS).unionByName(updates)
     return latest_labels(updates)
+
+
+def run_agreement(labels: DataFrame) -> DataFrame:
+    """``run_a, run_b, tweets, agreement, kappa`` of every two runs that labelled a tweet in common.
+
+    Each run counts with its latest usable label of a tweet. ``kappa`` is the agreement
+    beyond what the runs' class shares alone would give, null when both gave one and the
+    same class throughout. A tweet pairs only the few runs that labelled it.
+    """
+    latest = (usable_labels(labels).groupBy("run_id", "id_str")
+              .agg(F.max(F.struct("labeled_at", "sentiment_label"))["sentiment_label"].alias("label")))
+    a = latest.select("id_str", F.col("run_id").alias("run_a"), F.col("label").alias("label_a"))
+    b = latest.select("id_str", F.col("run_id").alias("run_b"), F.col("label").alias("label_b"))
+    share = lambda side, c: F.avg((F.col(side) == c).cast("double"))
+    by_chance = sum((share("label_a", c) * share("label_b", c) for c in CLASSES), F.lit(0.0))
+    pairs = (a.join(b, "id_str").filter("run_a < run_b").groupBy("run_a", "run_b")
+             .agg(F.count(F.lit(1)).alias("tweets"), F.avg((F.col("label_a") == F.col("label_b")).cast("double"))
+                  .alias("agreement"), by_chance.alias("_chance")))
+    kappa = F.when(F.col("_chance") < 1, (F.col("agreement") - F.col("_chance")) / (1 - F.col("_chance")))
+    return pairs.select("run_a", "run_b", "tweets", "agreement", kappa.alias("kappa"))

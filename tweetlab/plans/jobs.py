@@ -33,8 +33,7 @@ HASHTAGS_HEADER, URLS_HEADER = "Hashtags:", "URLs:"
 def line_word_count(tweets: DataFrame, out_dir: str, text_col: str = "full_text") -> DataFrame:
     """Word count on the five line delimiters, written as sorted ``term<TAB>count`` lines."""
     counts = cnt.word_count(tweets, text_col, delimiters=LINE_DELIMITERS)
-    count_io.write_counts(counts, out_dir)
-    return count_io.read_written_counts(tweets.sparkSession, out_dir)
+    return count_io.write_counts(counts, out_dir)
 
 
 def line_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +98,7 @@ def entity_listing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     written = spark.read.text(f"{out}/listing")
     counts = written.select(F.explode(tokenize("value")).alias("term")).groupBy("term").agg(
         F.count(F.lit(1)).alias("count"))
-    count_io.write_counts(counts, f"{out}/counts")
-    return count_io.read_written_counts(spark, f"{out}/counts").orderBy("term")
+    return count_io.write_counts(counts, f"{out}/counts")
 
 
 ENTITY_LISTING_JOB_SQL = """

@@ -114,3 +114,21 @@ LABEL_DISTRIBUTION_BY_LANGUAGE_SQL = f"""WITH {CURRENT_LABELS_SQL},
 langs AS (SELECT id_str, max(lang) AS lang FROM raw_tweets GROUP BY id_str)
 SELECT lang, sentiment_label, CAST(count(DISTINCT id_str) AS BIGINT) AS tweets
 FROM current JOIN langs USING (id_str) GROUP BY lang, sentiment_label"""
+
+
+def labelling_run_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every two labelling runs agree on the tweets that both labelled."""
+    return lab.run_agreement(_labels(spark, data_dir))
+
+
+LABELLING_RUN_AGREEMENT_SQL = f"""WITH latest AS (
+  SELECT run_id, id_str, arg_max(label, (labeled_at, label)) AS label
+  FROM (SELECT run_id, id_str, labeled_at, {NORMALISED_SQL} AS label FROM sentiment_labels
+        WHERE sentiment_label IS NOT NULL AND NOT starts_with(sentiment_label, 'Error:'))
+  GROUP BY run_id, id_str),
+pairs AS (SELECT a.run_id AS run_a, b.run_id AS run_b, count(*) AS n, avg((a.label = b.label)::INT) AS agreement,
+                 avg((a.label = 'Negative')::INT) * avg((b.label = 'Negative')::INT)
+                 + avg((a.label = 'Neutral')::INT) * avg((b.label = 'Neutral')::INT)
+                 + avg((a.label = 'Positive')::INT) * avg((b.label = 'Positive')::INT) AS e
+          FROM latest a JOIN latest b ON a.id_str = b.id_str AND a.run_id < b.run_id GROUP BY ALL)
+SELECT run_a, run_b, n AS tweets, agreement, CASE WHEN e < 1 THEN (agreement - e) / (1 - e) END AS kappa FROM pairs"""

@@ -3,8 +3,8 @@
 A line is good when, after trimming white space (and so any trailing carriage
 return), it is exactly one JSON object written with double quotes. Lines are parsed
 once into Spark's ``variant`` type, which rejects single quotes, byte-order marks,
-``NaN``, leading zeros and trailing commas; an end-of-text check rejects content
-after the first value. Fields are then read from the variant with typed paths, so
+``NaN``, leading zeros and trailing commas; a digest parsed behind the text rejects
+content after the first value. Fields are then read from the variant with typed paths, so
 every field is taken from one parse and no Python runs per row.
 """
 
@@ -18,37 +18,49 @@ from tweetlab.operators.parallel import compute_once, spread
 
 GOOD, BLANK, NOT_OBJECT, INVALID = "good", "blank", "not_object", "invalid_json"
 
-_SCALAR_PATTERN = r"^(?:-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)$"
+def _allow_repeated_keys() -> None:
+    """JSON objects may repeat a key, and the last value counts; Spark rejects them unless told so."""
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _ends_where_it_should(text: Column) -> Column:
-    first, last = F.substring(text, 1, 1), F.substring(text, -1, 1)
-    return (F.when(first == "{", last == "}")
-            .when(first == "[", last == "]")
-            .when(first == '"', (last == '"') & (F.length(text) >= 2))
-            .otherwise(text.rlike(_SCALAR_PATTERN)))
+def _wrapped(text: Column) -> Column:
+    """The text and its digest parsed together, as the two items of one array.
+
+    Spark stops reading after the first value. With the digest behind it, anything that
+    follows the text's own value breaks the array or adds to it.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')))
+
+
+def _is_whole(wrapped: Column, text: Column) -> Column:
+    items = F.try_variant_get(wrapped, "$", "array<variant>")
+    return F.coalesce((F.size(items) == 2) & (F.try_variant_get(wrapped, "$[1]", "string") == F.md5(text)), F.lit(False))
 
 
 def strict_json(text: Column) -> Column:
     """The variant of a text that is exactly one JSON value, else null."""
-    parsed = F.try_parse_json(text)
-    return F.when(parsed.isNotNull() & _ends_where_it_should(text), parsed)
+    _allow_repeated_keys()
+    wrapped = _wrapped(text)
+    return F.when(_is_whole(wrapped, text), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``doc`` (the parsed variant, null unless good) and ``reason``."""
     text, parsed = F.col("_text"), F.col("_parsed")
-    valid = parsed.isNotNull() & _ends_where_it_should(text)
+    _allow_repeated_keys()
+    valid = F.col("_whole")
     is_object = F.schema_of_variant(parsed).startswith("OBJECT")
     reason = (F.when(text == "", F.lit(BLANK))
               .when(~valid, F.lit(INVALID))
               .when(~is_object, F.lit(NOT_OBJECT))
               .otherwise(F.lit(GOOD)))
     parsed_rows = (spread(lines).withColumn("_text", trim_ws(value_col))
-                   .withColumn("_parsed", F.try_parse_json("_text"))
+                   .withColumn("_wrapped", _wrapped(text))
+                   .withColumn("_whole", _is_whole(F.col("_wrapped"), text))
+                   .withColumn("_parsed", F.try_variant_get("_wrapped", "$[0]", "variant"))
                    .withColumn("reason", reason)
                    .withColumn("doc", F.when(F.col("reason") == GOOD, parsed))
-                   .drop("_text", "_parsed"))
+                   .drop("_text", "_wrapped", "_whole", "_parsed"))
     return compute_once(parsed_rows)
 
 

@@ -9,15 +9,14 @@ The current result is a read over those folders:
 * entity counts: per-batch term counts (no state store), summed on read;
 * tweet ingest: parsed rows and quarantined lines, appended per batch;
 * label upsert: each batch's latest label per tweet; the newest across batches wins;
-* hourly trends: a windowed aggregation without a watermark (late rows still revise
-  their hour), emitting changed windows in update mode; the latest emission wins.
+* hourly trends: per-batch counts by posting hour (no state store), summed on read, so
+  a tweet counts in its hour however late it arrives.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,30 +25,28 @@ from tweetlab.operators import labels as lab
 from tweetlab.plans.ingest import tweet_fields
 from tweetlab.sources import json_lines as jl
 from tweetlab.sources import versioned
+from tweetlab.sources.tables import read_if_present
 
 # Tweet times look like "Sun Mar 01 00:07:27 +0000 2026". Spark cannot parse the
 # day-of-week field, so it is matched and dropped, and the year moved to the front.
 CREATED_AT_PATTERN = r"^[A-Za-z]{3} ([A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}) \+0000 ([0-9]{4})$"
-CREATED_AT_FORMAT = "yyyy MMM dd HH:mm:ss"
+CREATED_AT_FORMAT = "yyyy MMM dd HH:mm:ss Z"
 
 
 def _batch_dir(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={batch_id}")
 
 
-def _start(stream: DataFrame, checkpoint: str, handler, trigger: dict | None,
-           output_mode: str = "append") -> StreamingQuery:
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+def _start(stream: DataFrame, checkpoint: str, handler, trigger: dict | None) -> StreamingQuery:
+    writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(handler)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
 
 def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(root)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    found = read_if_present(spark, root)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 # -- entity counts -----------------------------------------------------------
@@ -99,10 +96,10 @@ def compact_entity_counts(spark: SparkSession, out_dir: str) -> int | None:
     Later reads start from the snapshot and add only newer batches, so reading the
     result does not grow with the number of batches. Batch folders are kept.
     """
-    try:
-        latest = spark.read.parquet(os.path.join(out_dir, "counts")).agg(F.max("batch_id")).first()[0]
-    except AnalysisException:
+    counts = read_if_present(spark, os.path.join(out_dir, "counts"))
+    if counts is None:
         return None
+    latest = counts.agg(F.max("batch_id")).first()[0]
     done = versioned.versions(spark, os.path.join(out_dir, "snapshots"), SNAPSHOT_PREFIX)
     if latest is None or (done and done[-1] >= latest):
         return done[-1] if done else None
@@ -175,39 +172,27 @@ def current_labels(spark: SparkSession, out_dir: str) -> DataFrame:
 def posted_at(col: str = "created_at"):
     """Posting time parsed from the tweet's ``created_at`` text (UTC); null if unparseable."""
     c = F.col(col)
-    text = F.concat_ws(" ", F.regexp_extract(c, CREATED_AT_PATTERN, 2), F.regexp_extract(c, CREATED_AT_PATTERN, 1))
+    text = F.concat_ws(" ", F.regexp_extract(c, CREATED_AT_PATTERN, 2), F.regexp_extract(c, CREATED_AT_PATTERN, 1),
+                       F.lit("+0000"))
     return F.when(c.rlike(CREATED_AT_PATTERN), F.try_to_timestamp(text, F.lit(CREATED_AT_FORMAT)))
 
 
-def start_hourly_trends(tweets: DataFrame, out_dir: str, trigger: dict | None = None,
-                        watermark: str | None = None) -> StreamingQuery:
-    """Hashtag occurrences per posting hour, revised as late tweets arrive.
-
-    Without a watermark every hour stays open, so arbitrarily late rows still count
-    (the state grows with hours times tags); with one, state for hours older than
-    the watermark is dropped and later rows for them are ignored.
-    """
+def start_hourly_trends(tweets: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Hashtag occurrences per posting hour of each batch, written to ``out_dir/changes``."""
     root = os.path.join(out_dir, "changes")
-    tags = tweets.select(posted_at().alias("posted_at"),
-                         F.explode(F.transform(F.coalesce(F.filter(F.col("entities.hashtags.text"),
-                                                                  lambda x: x.isNotNull()),
-                                                         F.array().cast("array<string>")),
-                                               F.lower)).alias("term"))
-    tags = tags.filter(F.col("posted_at").isNotNull())
-    if watermark:
-        tags = tags.withWatermark("posted_at", watermark)
-    windowed = (tags.groupBy(F.window("posted_at", "1 hour").alias("w"), "term")
-                .agg(F.count(F.lit(1)).alias("count"))
-                .select(F.col("w.start").alias("window_start"), "term", "count"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(root, batch_id))
+        names = F.coalesce(F.filter("entities.hashtags.text", lambda x: x.isNotNull()), F.array().cast("array<string>"))
+        tags = batch.select(posted_at().alias("posted_at"), F.explode(F.transform(names, F.lower)).alias("term"))
+        counts = (tags.filter(F.col("posted_at").isNotNull())
+                  .groupBy(F.window("posted_at", "1 hour").alias("w"), "term").agg(F.count(F.lit(1)).alias("count")))
+        counts.select(F.col("w.start").alias("window_start"), "term", "count") \
+            .write.mode("overwrite").parquet(_batch_dir(root, batch_id))
 
-    return _start(windowed, os.path.join(out_dir, "_checkpoint"), handle, trigger, output_mode="update")
+    return _start(tweets, os.path.join(out_dir, "_checkpoint"), handle, trigger)
 
 
 def current_hourly_trends(spark: SparkSession, out_dir: str) -> DataFrame:
     changes = _read_batches(spark, os.path.join(out_dir, "changes"),
                             "window_start timestamp, term string, count bigint, batch_id int")
-    latest = changes.groupBy("window_start", "term").agg(F.max_by("count", "batch_id").alias("count"))
-    return latest.select("window_start", "term", F.col("count").cast("long").alias("count"))
+    return changes.groupBy("window_start", "term").agg(F.sum("count").cast("long").alias("count"))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tweetlab.sources.tables import is_folder, table_path
+
 
 def stream_files(spark: SparkSession, folder: str, glob: str = "*.parquet",
                  max_files_per_trigger: int | None = None, schema=None) -> DataFrame:
@@ -24,6 +24,13 @@ def stream_files(spark: SparkSession, folder: str, glob: str = "*.parquet",
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of a data folder (``<name>.parquet``) read as a stream."""
-    return stream_files(spark, data_dir, f"{name}.parquet",
-                        schema=spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")).schema)
+    """A table of a data folder (``<name>.parquet``, one file or a folder of them) read as a stream.
+
+    A folder is streamed by its own path. Spark takes no single file as a streaming path,
+    so that one is picked by name from the data folder.
+    """
+    path = table_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return stream_files(spark, path, schema=schema)
+    return stream_files(spark, data_dir, f"{name}.parquet", schema=schema)
