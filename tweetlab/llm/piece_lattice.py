@@ -16,7 +16,7 @@ import numpy as np
 
 SPACE = "▁"
 #: Bounds of what a worker remembers: segments, their beginnings, and pairs of pieces.
-_SEGMENTS, _BEGINNINGS, _PAIRS = 250_000, 500_000, 100_000
+_SEGMENTS, _BEGINNINGS, _PAIRS = 200_000, 400_000, 100_000
 _NONE = -np.inf
 
 
@@ -44,6 +44,11 @@ class PieceModel:
         self._parts = re.compile(f"\n|{SPACE}*[^{SPACE}{line}]+|{SPACE}+" if spaces else r"(?s).+")
         self._cuts = re.compile(f"(?<=[^{SPACE}])(?={SPACE})" + (r"|(?<=\n)|(?=\n)" if line else "")) if spaces else None
 
+    def forget(self) -> None:
+        """Free what was remembered from texts encoded so far."""
+        for remembered in (self._neighbours, self._segments, self._ends):
+            remembered.clear()
+
     @classmethod
     def load(cls, path: str) -> PieceModel:
         """Read a ``.model`` file of the unigram or the byte-pair kind, without text rewriting rules."""

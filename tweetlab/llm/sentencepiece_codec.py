@@ -143,6 +143,7 @@ def decode_pieces(rows: DataFrame, model: Broadcast, ids: str = "ids", result: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = _model(model)
+        m.forget()
         spelled = {i: p.replace(SPACE, " ").encode() for p, i in m.ids.items()}
         spelled |= {i: bytes([b]) for b, i in enumerate(m.byte_ids)}
         for whole in batches:
