@@ -1,12 +1,13 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2 as proto
 
 from tweetlab.llm.piece_lattice import PieceModel, choose_states, encode_chunk, normal, transfer
-from tweetlab.llm.sentencepiece_codec import _cut, decode_pieces, encode_pieces, share_model
+from tweetlab.llm.sentencepiece_codec import WordEncoder, _cut, decode_pieces, encode_pieces, share_model
 
 PARTS = ["the", "and", " ", "  ", "\n", "é", "inter", "national", "ization", " a", "ß", "日本", "😀", "x" * 20, "    " * 5,
          ".", "1234", "\t", "Hello", "tion"]
@@ -36,10 +37,10 @@ def unigram(merging, tmp_path_factory):
     return str(path)
 
 
-def in_chunks(model, text, size):
+def in_chunks(model, text, size, between=None):
     chunks = list(_cut(normal(text), size, model.longest))
     chosen = choose_states([transfer(model, c) for c in chunks]) if chunks else [0]
-    return [i for c, a, b in zip(chunks, chosen, chosen[1:], strict=False) for i in encode_chunk(model, c, a, b)]
+    return [i for c, a, b in zip(chunks, chosen, chosen[1:], strict=False) for i in encode_chunk(model, c, a, b, between)]
 
 
 def test_merging_model_splits_as_the_library_does(merging):
@@ -51,12 +52,25 @@ def test_merging_model_splits_as_the_library_does(merging):
             assert in_chunks(model, t, size) == library.encode(t), (size, t)
 
 
+def test_batches_are_encoded_as_the_library_does(merging):
+    model, library = PieceModel.load(merging), sentencepiece.SentencePieceProcessor(model_file=merging)
+    encoder = WordEncoder(model)
+    rows = [None, "", " ", "\n", "▁ a ▁", "  a\n\n b   c \n", "a    \n     b", *texts(300, 12), None]
+    want = [None if t is None else library.encode(t) for t in rows]
+    assert encoder.encode(pa.array(rows)).to_pylist() == want
+    assert encoder.encode(pa.array(rows)[3:9]).to_pylist() == want[3:9]
+    assert encoder.encode(pa.array([], pa.string())).to_pylist() == []
+    for t in texts(60, 60, 5):
+        assert in_chunks(model, t, 90, encoder.encode_stretch) == library.encode(t), t
+
+
 def test_unigram_model_finds_paths_as_good_as_the_library_does(unigram):
     model, library = PieceModel.load(unigram), sentencepiece.SentencePieceProcessor(model_file=unigram)
     weight = lambda ids: sum(library.get_score(i) for i in ids)
+    encoder = WordEncoder(model)
     for t in (t.replace("😀", "").replace("日本", "") for t in texts(300, 12)):
         want = library.encode(t)
-        for got in (model.encode_parts(normal(t)), in_chunks(model, t, 23)):
+        for got in (model.encode_parts(normal(t)), in_chunks(model, t, 23), encoder.encode(pa.array([t])).to_pylist()[0]):
             assert library.decode(got) == library.decode(want) and abs(weight(got) - weight(want)) < 1e-3, t
 
 

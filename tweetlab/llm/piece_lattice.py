@@ -10,13 +10,14 @@ segmentation.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
 
 SPACE = "▁"
 #: Bounds of what a worker remembers: segments, their beginnings, and pairs of pieces.
-_SEGMENTS, _BEGINNINGS, _PAIRS = 200_000, 400_000, 100_000
+_SEGMENTS, _BEGINNINGS, _PAIRS = 50_000, 200_000, 200_000
 _NONE = -np.inf
 
 
@@ -29,7 +30,11 @@ class PieceModel:
     byte_ids: list[int]
     merges: bool
     unknown_score: float
+    source: bytes = field(default=b"", repr=False)
     longest: int = 0
+    #: Whether no piece reaches from a word over the space after it, or over a line break.
+    ends_at_spaces: bool = False
+    ends_at_lines: bool = False
     _neighbours: dict[tuple[str, str], float] = field(default_factory=dict, repr=False)
     _segments: dict[str, tuple[int, ...]] = field(default_factory=dict, repr=False)
     _joins: dict[str, tuple[float, str, str] | None] = field(default_factory=dict, repr=False)
@@ -39,8 +44,9 @@ class PieceModel:
         self.longest = max(map(len, self.ids), default=1)
         inner = {a + b for p in self.ids for a, b in zip(p, p[1:], strict=False)}
         joined = {c for pair in inner for c in pair}
-        spaces = not any(p[1] == SPACE and p[0] != SPACE for p in inner)
-        line = "" if "\n" in joined else "\n"
+        self.ends_at_spaces = spaces = not any(p[1] == SPACE and p[0] != SPACE for p in inner)
+        self.ends_at_lines = "\n" not in joined
+        line = "\n" if self.ends_at_lines else ""
         self._parts = re.compile(f"\n|{SPACE}*[^{SPACE}{line}]+|{SPACE}+" if spaces else r"(?s).+")
         self._cuts = re.compile(f"(?<=[^{SPACE}])(?={SPACE})" + (r"|(?<=\n)|(?=\n)" if line else "")) if spaces else None
 
@@ -55,7 +61,8 @@ class PieceModel:
         from sentencepiece import sentencepiece_model_pb2 as proto
 
         with open(path, "rb") as f:
-            model = proto.ModelProto.FromString(f.read())
+            source = f.read()
+        model = proto.ModelProto.FromString(source)
         spec, kinds = model.normalizer_spec, proto.ModelProto.SentencePiece
         if spec.precompiled_charsmap or spec.remove_extra_whitespaces or not spec.add_dummy_prefix:
             raise ValueError(f"{path} rewrites texts before it splits them")
@@ -67,7 +74,7 @@ class PieceModel:
         unknown = next(i for i, p in enumerate(model.pieces) if p.type == kinds.UNKNOWN)
         return cls({p: i for p, (i, _) in plain.items()}, {p: s for p, (_, s) in plain.items()},
                    [by_byte.get(f"<0x{b:02X}>", unknown) for b in range(256)], kind == 2,
-                   min(s for _, s in plain.values()) - 10)
+                   min(s for _, s in plain.values()) - 10, source)
 
     def merged(self, text: str, joins: list[tuple[str, str]] | None = None) -> list[str]:
         """Neighbours joined in order of score, the leftmost first among equals, while a piece results.
@@ -302,8 +309,13 @@ def choose_states(matrices: list[np.ndarray]) -> list[int]:
     return chosen[::-1]
 
 
-def encode_chunk(model: PieceModel, chunk: Chunk, state_in: int, state_out: int) -> list[int]:
-    """Ids of the pieces that start in a chunk, given the states at its borders."""
+def encode_chunk(model: PieceModel, chunk: Chunk, state_in: int, state_out: int,
+                 between: Callable[[str], list[int]] | None = None) -> list[int]:
+    """Ids of the pieces that start in a chunk, given the states at its borders.
+
+    ``between`` encodes the stretch from the first to the last place that no piece can cross,
+    which is the same for all states; without it that stretch is traced like the rest.
+    """
     t = chunk.text
     a, b = states(model, t, chunk.begin, chunk.is_first)[state_in]
     c, d = states(model, t, chunk.end, chunk.is_last)[state_out]
@@ -314,5 +326,5 @@ def encode_chunk(model: PieceModel, chunk: Chunk, state_in: int, state_out: int)
     if not cut:
         return model.trace(model.walk(t[:c], b, t[a:b])[1], b, c) + own
     low, high = b + cut[0], b + cut[1]
-    return (model.trace(model.walk(t[:low], b, t[a:b])[1], b, low) + model.encode_parts(t[low:high])
+    return (model.trace(model.walk(t[:low], b, t[a:b])[1], b, low) + (between or model.encode_parts)(t[low:high])
             + model.trace(model.walk(t[:c], high, "")[1], high, c) + own)

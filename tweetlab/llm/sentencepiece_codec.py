@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding of whole tables, with giant documents spread over tasks.
 
-A text of ordinary length is encoded where it is. A giant one is cut into chunks that are
-dealt over the cluster. A piece may lie across a cut, so each chunk first reports how good
+A text of ordinary length is encoded where it is, by the library itself. A giant one is cut
+into chunks that are dealt over the cluster. A piece may lie across a cut, so each chunk first reports how good
 its best path is from every piece that may cross its begin to every piece that may cross its
 end. Those matrices combine into the pieces at all cuts, and then every chunk is encoded on
 its own.
@@ -15,6 +15,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+import sentencepiece
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,8 @@ from tweetlab.session import ship_package
 CHUNK_CHARS = 32_768
 _CHUNKS_AT_ONCE = 64
 _LOADED: dict[int, PieceModel] = {}
+#: Words that a worker remembers, and the length up to which it does.
+_WORDS, _WORD_BYTES = 300_000, 64
 
 
 def share_model(spark: SparkSession, path: str) -> Broadcast:
@@ -43,14 +47,60 @@ def _model(shared: Broadcast) -> PieceModel:
     return _LOADED.setdefault(key, model)
 
 
-def _id_lists(lists: Iterator[list[int] | None]) -> pa.Array:
-    ids, offsets, missing = array("i"), array("i", [0]), []
-    for one in lists:
-        missing.append(one is None)
-        ids.extend(one or ())
-        offsets.append(len(ids))
-    return pa.ListArray.from_arrays(pa.array(np.frombuffer(offsets, np.int32)), pa.array(np.array(ids, np.int32)),
-                                    mask=pa.array(missing, pa.bool_()))
+class WordEncoder:
+    """Encodes texts with the library, which sees each distinct word of a batch once at most.
+
+    Texts are split where no piece can cross, with a byte that UTF-8 never uses as the mark.
+    """
+
+    def __init__(self, model: PieceModel):
+        self._model = model
+        self._library = sentencepiece.SentencePieceProcessor(model_proto=model.source)
+        self._line = len(self._library.encode("\n"))
+        self._space = array("i", model.piece_ids(SPACE)).tobytes()
+        self._known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The piece ids of every text; null for null."""
+        spaced = pc.replace_substring(texts.cast(pa.binary()), SPACE.encode(), b" ")
+        spaced = pc.if_else(pc.equal(pc.binary_length(spaced), 0), b"",
+                            pc.binary_join_element_wise(b" ", spaced, b""))
+        offsets, ids = self._encode(spaced)
+        return pa.ListArray.from_arrays(offsets, ids, mask=pc.is_null(texts))
+
+    def encode_stretch(self, text: str) -> list[int]:
+        """The ids of a part of a text, as pieces spell it, that starts and ends where no piece can cross."""
+        return self._encode(pa.array([text.replace(SPACE, " ").encode()]))[1].to_numpy().tolist()
+
+    def _encode(self, spaced: pa.Array) -> tuple[pa.Array, pa.Array]:
+        if self._model.ends_at_spaces:
+            if self._model.ends_at_lines:
+                spaced = pc.replace_substring(spaced, b"\n", b"\xff\n\xff")
+            spaced = pc.replace_substring(spaced, b" ", b"\xff ")
+            for _ in range(2):  # The first pass leaves every other mark within a run of spaces.
+                spaced = pc.replace_substring(spaced, b" \xff ", b"  ")
+        split = pc.split_pattern(spaced, b"\xff")
+        words = split.flatten().dictionary_encode()
+        found = pc.take(self._ids(words.dictionary.to_numpy(zero_copy_only=False).tolist()), words.indices)
+        starts = np.asarray(split.offsets) - split.offsets[0].as_py()
+        return pa.array(np.asarray(found.offsets)[starts]), found.values
+
+    def _ids(self, words: list[bytes]) -> pa.ListArray:
+        known = self._known
+        if len(known) > _WORDS:
+            known.clear()
+        known[b" "] = self._space
+        new = [w for w in words if w not in known]
+        # The library puts a space before each text; a word that has none comes after a line break.
+        asked = [(w[1:] if w[:1] == b" " else b"\n" + w).decode(errors="replace") for w in new]
+        for word, ids in zip(new, self._library.encode(asked, num_threads=1), strict=True):
+            known[word] = array("i", ids if word[:1] == b" " else ids[self._line:]).tobytes()
+        found = [known[w] for w in words]
+        for word in new:
+            if len(word) > _WORD_BYTES:
+                del known[word]
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
 
 def _cut(text: str, size: int, reach: int) -> Iterator[Chunk]:
@@ -98,8 +148,9 @@ def _giant_ids(giants: DataFrame, text: str, shared: Broadcast, chunk_chars: int
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = _model(shared)
+        between = WordEncoder(model).encode_stretch
         for frame in frames:
-            ids = [encode_chunk(model, as_chunk(r), r.state_in, r.state_out) for r in frame.itertuples()]
+            ids = [encode_chunk(model, as_chunk(r), r.state_in, r.state_out, between) for r in frame.itertuples()]
             yield pd.DataFrame({"row": frame["row"], "chunk": frame["chunk"], "ids": ids})
 
     parts = chunks.join(settled, ["row", "chunk"]).mapInPandas(encode, "row long, chunk int, ids array<int>")
@@ -117,8 +168,8 @@ def encode_pieces(docs: DataFrame, model: Broadcast, text: str = "text", result:
     added = T.StructType([T.StructField(result, T.ArrayType(T.IntegerType()))])
 
     def start():
-        pieces = _model(model)
-        return lambda texts: (_id_lists(None if t is None else pieces.encode_parts(normal(t.decode())) for t in texts),)
+        words = WordEncoder(_model(model))
+        return lambda texts: (words.encode(pa.array(texts, pa.binary())),)
 
     giant = F.coalesce(F.length(f"`{text}`") > chunk_chars, F.lit(False))
     short = map_texts(docs.filter(~giant), text, added, start)
