@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,9 @@ CHUNK_CHARS = 32_768
 _CHUNKS_AT_ONCE = 64
 _LOADED: dict[int, PieceModel] = {}
 #: Words that a worker remembers, and the length up to which it does.
-_WORDS, _WORD_BYTES = 300_000, 64
+_WORDS, _WORD_BYTES = 150_000, 64
+#: Bytes of text that are split into words at once.
+_BATCH_BYTES = 1 << 21
 
 
 def share_model(spark: SparkSession, path: str) -> Broadcast:
@@ -62,6 +65,12 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The piece ids of every text; null for null."""
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+        turns = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // _BATCH_BYTES)) + 1
+        bounds = [0, *turns.tolist(), len(texts)]
+        return pa.concat_arrays([self._encode_batch(texts[a:b]) for a, b in pairwise(bounds)])
+
+    def _encode_batch(self, texts: pa.Array) -> pa.ListArray:
         spaced = pc.replace_substring(texts.cast(pa.binary()), SPACE.encode(), b" ")
         spaced = pc.if_else(pc.equal(pc.binary_length(spaced), 0), b"",
                             pc.binary_join_element_wise(b" ", spaced, b""))
@@ -168,7 +177,9 @@ def encode_pieces(docs: DataFrame, model: Broadcast, text: str = "text", result:
     added = T.StructType([T.StructField(result, T.ArrayType(T.IntegerType()))])
 
     def start():
-        words = WordEncoder(_model(model))
+        pieces = _model(model)
+        pieces.forget()
+        words = WordEncoder(pieces)
         return lambda texts: (words.encode(pa.array(texts, pa.binary())),)
 
     giant = F.coalesce(F.length(f"`{text}`") > chunk_chars, F.lit(False))
