@@ -17,15 +17,12 @@ from tweetlab.llm.simhash_dedup import drop_near_duplicates
 from tweetlab.llm.toxicity import fit_toxicity, score_toxicity
 from tweetlab.sources.tables import read_table
 
-#: From this chance on a document is more likely toxic than not, and goes.
-TOXIC_FROM = 0.5
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a classifier fitted on the labelled ones does not call toxic."""
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels"))
-    marked = score_toxicity(docs.withColumnsRenamed({"score": "_score", "predicted": "_predicted"}), model,
-                            threshold=TOXIC_FROM).filter("predicted = 0").drop("score", "predicted")
+    marked = score_toxicity(docs.withColumnsRenamed({"score": "_score", "predicted": "_predicted"}), model) \
+        .filter("predicted = 0").drop("score", "predicted")
     return marked.withColumnsRenamed({"_score": "score", "_predicted": "predicted"})
 
 

@@ -2,7 +2,10 @@
 
 import random
 
+import numpy as np
+
 import corpus_pipeline
+from tweetlab.llm.toxicity import ToxicityModel, score_toxicity, word_features
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
@@ -25,3 +28,15 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert set(got) == set(texts) - set(toxic) - {301, 302}
     assert all(r.lossless for r in got.values())
     assert got[303].n_chars == len(texts[303]) - len("password = 'abcdef123456") + len("[secret]")
+
+
+def test_whatever_is_called_toxic_goes(spark, tmp_path, monkeypatch):
+    buckets = np.array([word_features(w)[0] for w in (b"vla", b"vlo")])
+    model = ToxicityModel(buckets, np.array([2.0, 4.0]), -2.5, 0.1)
+    monkeypatch.setattr(corpus_pipeline, "fit_toxicity", lambda docs, labels: model)
+    spark.createDataFrame([(1, 1)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.createDataFrame([(1, "vla"), (2, "vlo"), (3, "plain"), (4, None)], "doc_id long, text string")
+    scored = {r.doc_id: r for r in score_toxicity(docs, model).collect()}
+    assert 0.3 < scored[1].score < 0.5 and scored[1].predicted == 1
+    kept = {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()}
+    assert kept == {i for i, r in scored.items() if r.predicted == 0} == {3, 4}
