@@ -30,6 +30,33 @@ def test_structure_decides():
     assert kinds("x " + base64.b64encode(b"no key at all, only words in a row here").decode()) == []
 
 
+def armoured(body, headers=()):
+    lines = [body[i:i + 64] for i in range(0, len(body), 64)]
+    return "\n".join(["-----BEGIN RSA PRIVATE KEY-----", *headers, *lines, "-----END RSA PRIVATE KEY-----", ""])
+
+
+def test_armoured_keys_in_strings_and_with_headers():
+    encoded, noise = (base64.b64encode(x).decode() for x in (RSA, random.Random(2).randbytes(160)))
+    encrypted = armoured(noise, ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00112233445566778899AABBCCDDEEFF", ""])
+    for key in (armoured(encoded), armoured(encoded, ["Comment: my-own key", ""]), encrypted):
+        in_json = json.dumps({"id": 1, "private_key": key})
+        joined = " +\n    ".join(json.dumps(line + "\n") for line in key.splitlines())
+        forms = [key, key.replace("\n", "\r\n"), key.replace("\n", "\n    "), in_json, json.dumps(in_json),
+                 in_json.replace("/", "\\/").replace("=", "\\u003d"), joined]
+        for text in forms:
+            text = f"é {text} end"
+            spans = [s for s in find_secrets(text.encode()) if s[2] == "key"]
+            assert spans == [(text.index("-----BEGIN"), text.rindex("KEY-----") + 8, "key")], text
+    assert find_secrets(json.dumps(armoured(noise)).encode()) == []
+    assert find_secrets(json.dumps(armoured(noise, ["Comment: x", ""])).encode()) == []
+
+
+def test_unfinished_armour_takes_linear_time():
+    for part in ("-----BEGIN PRIVATE KEY----- A:", "-----BEGIN PRIVATE KEY-----\\n", '-----BEGIN PRIVATE KEY-----"' + " " * 50):
+        assert find_secrets(part.encode() * 20_000) == []
+    assert find_secrets(b"-----BEGIN PRIVATE KEY-----" + b'" ' * 200_000 + b"\\" * 200_000) == []
+
+
 def plain_patterns(text):
     shapes = (("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
               ("access", r"AKIA[A-Z0-9]+", 0, 16), ("hex", r"[0-9a-f]+", 0, 32))

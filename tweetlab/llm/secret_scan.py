@@ -4,6 +4,8 @@ Assignments to secret-sounding names, cloud access ids and long hexadecimal stri
 reported by shape alone. Long base64 or hexadecimal runs are only candidates: they are
 decoded, and reported when they parse as a private key encoding (nested lengths that add
 up, or a key file's own header) or as a signed token whose header names an algorithm.
+Armoured keys are read across line breaks, also where a JSON or source string escapes them;
+one whose header lines say that it is encrypted has no structure to parse and counts as it is.
 """
 
 from __future__ import annotations
@@ -32,7 +34,13 @@ _MIN_VALUE, _MIN_ACCESS, _MIN_HEX, _MIN_ENCODED = 8, 16, 32, 40
 
 _ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 _HEX_ANY = re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{2}){32,}(?![0-9A-Za-z])")
-_ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+#: What may stand between the characters of an armoured key: white space, line breaks and padding
+#: written as escapes, escaped slashes' backslashes, and the seam of two joined string literals.
+_SEAM = r"""\s|\\+(?:[nrt]|u000[aAdD]|u003[dD]|(?=/))|["'`]\s*+(?:[+.,\\]\s*+)?["'`]"""
+_ARMOUR = re.compile(rf"-----BEGIN ([A-Z ]*PRIVATE KEY)-----"
+                     rf"((?:(?:{_SEAM})++[A-Za-z][A-Za-z0-9-]*+:(?:[^\r\n\\-]|-(?!----))*+)*+)"
+                     rf"((?:[A-Za-z0-9+/=]|{_SEAM})++)-----END \1-----")
+_ENCRYPTED = re.compile(r"Proc-Type:\s*4,\s*ENCRYPTED")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{10,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]*)")
 
 
@@ -113,8 +121,14 @@ def is_signed_header(run: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
+def _is_armoured_key(headers: str, body: str) -> bool:
+    """Whether the body parses as a private key, or the headers say that it is an encrypted one."""
+    data = _decoded(re.sub(_SEAM, "", body))
+    return is_private_key(data) or len(data) >= 16 and bool(_ENCRYPTED.search(headers))
+
+
 def _confirmed(text: str) -> Iterator[tuple[int, int, str]]:
-    keys = [m.span() for m in _ARMOUR.finditer(text) if is_private_key(_decoded(m[2]))]
+    keys = [m.span() for m in _ARMOUR.finditer(text) if _is_armoured_key(m[2], m[3])]
     yield from ((a, b, "key") for a, b in keys)
     inside = lambda m: any(a <= m.start() and m.end() <= b for a, b in keys)
     for m in _SIGNED.finditer(text):
