@@ -50,6 +50,29 @@ def test_distinct_and_same_everywhere(spark):
     assert digits[0] == digits[1] and digits[2] == digits[0] * 2
 
 
+def test_parts_of_names_standing_alone(spark):
+    texts = ["Anna Smith came. Smith's dog saw Anna, not Smithson or Peter. Mr. Smith-Jones: Jones, 123456789 Smith",
+             "Smith and Anna", "Smith met Dr. Smith. Dr. who?"]
+    got = replaced(spark, texts)
+    shape = (r"(?P<a>[A-Z]\w+) (?P<s>[A-Z][a-z]{4}) came. (?P=s)'s dog saw (?P=a), not Smithson or Peter. "
+             r"Mr. (?P=s)-(?P<j>[A-Z][a-z]{4}): (?P=j), \d{9} (?P=s)")
+    assert re.fullmatch(shape, got[0].text), got[0].text
+    assert not re.search(r"Anna|Smith\b|Jones", got[0].text)
+    assert got[0].pii_kinds == ["name"] * 5 + ["number", "name"]
+    assert (got[1].text, got[1].pii_kinds) == (texts[1], [])
+    assert re.fullmatch(r"([A-Z][a-z]{4}) met Dr. \1. Dr. who\?", got[2].text) and got[2].pii_kinds == ["name"] * 2
+
+
+def test_one_number_however_written(spark):
+    forms = ["017 555 7713", "0175557713", "+1 017 555 7713", "+10175557713", "+1 (017) 555-7713", "+421 017 555 7713",
+             "+4210175557713"]
+    got = replaced(spark, forms)
+    digits = [re.sub(r"[^+0-9]", "", got[i].text) for i in range(len(forms))]
+    national = digits[0]
+    assert national != "0175557713"
+    assert digits == [national] * 2 + [f"+1{national}"] * 3 + [f"+421{national}"] * 2
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "x"), (2, "", "x"), (2, "", "x"), (3, "10.0.0.1 " * 2000, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, PII_kinds string")

@@ -4,7 +4,8 @@ A surrogate is a keyed rearrangement of the value itself: digits become digits,
 consonants stay such in their own script and case, and separators stay. The mapping can be
 undone with the key, so two different values never share a surrogate, and the same value gets
 the same one in every document, without a table of all values. Given names are exchanged
-within their own list, which keeps gender and script. :func:`surrogate_collisions` checks the
+within their own list, which keeps gender and script. A phone number gets the same digits with
+or without separators and country code. :func:`surrogate_collisions` checks the
 property on a corpus.
 """
 
@@ -40,6 +41,10 @@ _ALPHABETS = (
 )
 
 _WORD = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
+#: One part of a name, as it also stands alone.
+_PART = r"(?<!\p{L})\p{Lu}\p{Ll}+(?!\p{L})"
+#: Calling codes; none begins another, so the digits alone tell where the code ends.
+_COUNTRY = r"^\+(?:[17]|2_[07]|3_[0-469]|4_[013-9]|5_[1-8]|6_[0-6]|8_[1246]|9_[0-58]|[0-9]_[0-9]_[0-9])".replace("_", "[ ().-]*")
 _GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 #: What counts as personal data, tried in this order at each place.
@@ -121,19 +126,51 @@ def _ip(value: Column, key: str) -> Column:
     return F.array_join(F.reverse(turn(F.reverse(turn(F.split(value, r"\."), "ip 1")), "ip 2")), ".")
 
 
-def _name(value: Column, key: str) -> Column:
-    """Titles stay, given names rotate within their list, other names are respelled."""
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_PART), F.lit(0))
+
+
+def _respelled(text: Column, words: Column, new: Callable[[Column], Column]) -> Column:
+    """``text`` with each of its capitalised ``words`` exchanged; where ``new`` is null the word stays."""
+    return F.array_join(F.transform(F.split(text, F.lit(_PART), -1), lambda gap, i: _let(F.get(words, i), lambda w: F.concat(
+        gap, F.coalesce(new(w), w, F.lit(""))))), "")
+
+
+def _name_part(word: Column, key: str) -> Column:
+    """Titles stay, given names rotate within their list, other names are respelled.
+
+    A respelling that is itself a title or a listed name is respelled again until it is none,
+    so it can never meet the surrogate of one.
+    """
     pools = F.lit([names.split() for names in GIVEN_NAMES.values()])
-    titles = F.lit([t for name in TITLES.split() for t in (name, f"{name}.")])
+    listed = [*TITLES.split(), *" ".join(GIVEN_NAMES.values()).split()]
+    respell = lambda w: _chain(_characters(w), key, "family", never_first=True)
+    taken = lambda w: F.array_contains(F.lit(listed), w)
+    pool = F.get(F.filter(pools, lambda p: F.array_contains(p, word)), F.lit(0))
+    other = _let(pool, lambda p: F.when(p.isNotNull(), F.get(p, F.pmod(
+        F.array_position(p, word) + F.pmod(_draw(key, "given", F.lit("")), F.size(p) - 1), F.size(p)).cast("int"))))
+    free = _let(respell(word), lambda new: F.when(taken(new), F.aggregate(
+        F.sequence(F.lit(1), F.lit(len(listed))), new, lambda w, _: F.when(taken(w), respell(w)).otherwise(w))).otherwise(new))
+    return F.when(F.array_contains(F.lit(TITLES.split()), word), word).otherwise(F.coalesce(other, free))
+
+
+def _name(value: Column, key: str) -> Column:
+    return _let(_words(value), lambda words: _respelled(value, words, lambda w: _name_part(w, key)))
+
+
+def _known_parts(entities: Column, key: str) -> Column:
+    """Surrogates of the single parts of all names among the entities of a text, as a map."""
+    names = F.filter(entities, lambda e: e["kind"] == "name")
+    parts = F.array_except(F.flatten(F.transform(names, lambda e: _words(e["value"]))), F.lit(TITLES.split()))
+    return _let(parts, lambda p: F.map_from_arrays(p, F.transform(p, lambda w: _name_part(w, key))))
 
-    def part(word: Column) -> Column:
-        pool = F.get(F.filter(pools, lambda p: F.array_contains(p, word)), F.lit(0))
-        other = _let(pool, lambda p: F.when(p.isNotNull(), F.get(p, F.pmod(
-            F.array_position(p, word) + F.pmod(_draw(key, "given", F.lit("")), F.size(p) - 1), F.size(p)).cast("int"))))
-        return F.when(F.array_contains(titles, word), word).otherwise(
-            F.coalesce(other, _chain(_characters(word), key, "family", never_first=True)))
 
-    return F.array_join(F.transform(F.split(value, " "), part), " ")
+def _without_parts(piece: Column, known: Column) -> Column:
+    """A piece of text between entities, with known parts of names replaced, and their number."""
+    return _let(_words(piece), lambda words: _let(
+        F.size(F.filter(words, lambda w: F.map_contains_key(known, w))), lambda n: F.struct(
+            F.when(n > 0, _respelled(piece, words, lambda w: F.try_element_at(known, w))).otherwise(piece).alias("text"),
+            n.alias("n_parts"))))
 
 
 def _email(value: Column, key: str) -> Column:
@@ -144,8 +181,9 @@ def _email(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])", 0)
-    return F.concat(country, _scrambled(F.substring(value, F.length(country) + 1, F.length(value)), key, "phone"))
+    """The country code stays; the rest is moved like a plain number of the same digits."""
+    country = F.regexp_extract(value, _COUNTRY, 0)
+    return _let(country, lambda c: F.concat(c, _scrambled(F.substring(value, F.length(c) + 1, F.length(value)), key, "number")))
 
 
 def kind_of(value: Column) -> Column:
@@ -174,20 +212,26 @@ def _entities(docs: DataFrame, text: str, key: str, kept: list[str]) -> DataFram
 def replace_pii(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with personal data in its text column replaced, and ``pii_kinds``, what was found.
 
-    ``pii_kinds`` lists the kind of every replaced value in text order. Null and empty texts
+    A part of a name that also stands alone in the same text gets the surrogate it has within
+    the name. ``pii_kinds`` lists the kind of every replaced value in text order. Null and empty texts
     and texts without personal data stay as they are, with an empty list. Repeated rows get
     equal results. An input column called ``pii_kinds`` is replaced. No shuffle, no Python
     workers. Keep ``key`` secret: whoever has it can undo the surrogates.
     """
-    kept = without(docs, ["pii_kinds", text, "_pii_text", "_pii_values", "_pii_entities"])
+    kept = without(docs, ["pii_kinds", text, "_pii_text", "_pii_values", "_pii_entities", "_pii_pieces"])
     found = _entities(docs, text, key, kept)
     made = F.col("_pii_entities")
     pieces = F.split(F.col("_pii_text"), F.lit(_ANY), -1)
-    new = F.array_join(F.transform(pieces, lambda p, i: F.concat(p, F.coalesce(F.get(made, i)["surrogate"], F.lit("")))), "")
-    found = found.withColumn("_pii_text", F.when(made.isNull(), F.col("_pii_text")).otherwise(new))
-    order = [F.col("_pii_text").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns if c in kept or c == text]
-    kinds = F.coalesce(F.transform(made, lambda e: e["kind"]), F.array().cast("array<string>"))
-    return found.select(*order, kinds.alias("pii_kinds"))
+    found = compute_once(found.withColumn("_pii_pieces", F.when(made.isNotNull(), _let(
+        _known_parts(made, key), lambda known: F.transform(pieces, lambda p: F.when(
+            F.size(known) > 0, _without_parts(p, known)).otherwise(F.struct(p.alias("text"), F.lit(0).alias("n_parts"))))))))
+    clean = F.col("_pii_pieces")
+    new = F.array_join(F.transform(clean, lambda p, i: F.concat(p["text"], F.coalesce(F.get(made, i)["surrogate"], F.lit("")))), "")
+    kinds = F.filter(F.flatten(F.transform(clean, lambda p, i: F.concat(
+        F.array_repeat(F.lit("name"), p["n_parts"]), F.array(F.get(made, i)["kind"])))), lambda k: k.isNotNull())
+    text_now = F.when(made.isNull(), F.col("_pii_text")).otherwise(new)
+    order = [text_now.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns if c in kept or c == text]
+    return found.select(*order, F.coalesce(kinds, F.array().cast("array<string>")).alias("pii_kinds"))
 
 
 def surrogate_collisions(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -195,7 +239,7 @@ def surrogate_collisions(docs: DataFrame, key: str, text: str = "text") -> DataF
 
     Values that differ only in separators or letter case are the same number or address.
     """
-    plain = lambda c: F.lower(F.regexp_replace(c, r"[ ().+-]", ""))
+    plain = lambda c: F.lower(F.regexp_replace(c, r"[ ().-]", ""))
     found = _entities(docs, text, key, []).select(F.explode("_pii_entities").alias("e")).select("e.*").distinct()
     return (found.groupBy("kind", plain(F.col("surrogate")).alias("surrogate"))
             .agg(F.count_distinct(plain(F.col("value"))).alias("n_values")).filter("n_values > 1"))
