@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import product
 
 from tweetlab.llm.pii_surrogates import GIVEN_NAMES, replace_pii, surrogate_collisions
 
@@ -50,6 +51,13 @@ def test_distinct_and_same_everywhere(spark):
     assert digits[0] == digits[1] and digits[2] == digits[0] * 2
 
 
+def test_respelled_names_never_meet_listed_ones(spark):
+    shaped = {"".join(w) for w in product("BCDFGHJKLMNPQRSTVWXYZ", "aeiou", "aeiou", "bcdfghjklmnpqrstvwxyz")}
+    names = sorted(shaped | set(" ".join(GIVEN_NAMES.values()).split()))
+    docs = spark.createDataFrame([(f"Mr {n}",) for n in names], "text string").repartition(4)
+    assert len({r.text for r in replace_pii(docs, KEY).collect()}) == len(names)
+
+
 def test_parts_of_names_standing_alone(spark):
     texts = ["Anna Smith came. Smith's dog saw Anna, not Smithson or Peter. Mr. Smith-Jones: Jones, 123456789 Smith",
              "Smith and Anna", "Smith met Dr. Smith. Dr. who?"]
