@@ -103,6 +103,14 @@ def test_groups_of_documents(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_where_keys_repeat(spark):
+    rng = random.Random(12)
+    a, b, c, d = (" ".join(str(rng.randrange(10**6)) for _ in range(50)) for _ in range(4))
+    rows = [(3, b), (5, a), (5, b), (5, b), (7, c), (7, d), (7, d), (8, c)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == sorted([(3, b), (5, a), (7, c), (7, d)])
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(100)] + [(500, i) for i in range(501, 700)] + [(7, 7), (900, 900), (3, 2)]
     rng = random.Random(1)

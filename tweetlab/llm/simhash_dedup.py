@@ -62,12 +62,13 @@ def fingerprint(hashes: list[int]) -> int:
 _OCTET_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
 
-def with_fingerprint(docs: DataFrame, text: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``docs`` with ``simhash``, the 64-bit fingerprint of each whole text as a signed long.
+def with_fingerprint(docs: DataFrame, text: str = "text", shingle_words: int = SHINGLE_WORDS,
+                     column: str = "simhash") -> DataFrame:
+    """``docs`` with ``column``, the 64-bit fingerprint of each whole text as a signed long.
 
     Null, empty and all-space texts have fingerprint zero.
     """
-    added = T.StructType([T.StructField("simhash", T.LongType())])
+    added = T.StructType([T.StructField(column, T.LongType())])
 
     def start():
         return lambda texts: (np.array([fingerprint(shingle_hashes(t, shingle_words)) for t in texts],
@@ -192,6 +193,17 @@ def near_pairs(fingerprints: DataFrame, column: str = "simhash") -> DataFrame:
             .mapInArrow(_meet, "a long, b long"))
 
 
+def _fingerprints(docs: DataFrame, text: str, key: str, shingle_words: int) -> DataFrame:
+    return written(with_fingerprint(docs.select(key, text), text, shingle_words).select(key, "simhash"), "simhash")
+
+
+def _grouped(marked: DataFrame, key: str) -> DataFrame:
+    """``simhash, first, component``: each distinct fingerprint with its least key and its group."""
+    first = marked.groupBy("simhash").agg(F.min(key).alias("first"))
+    groups = components(near_pairs(first)).withColumnRenamed("node", "simhash")
+    return first.join(groups, "simhash", "left").withColumn("component", F.coalesce("component", "simhash"))
+
+
 def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_id",
                           shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``<key>, simhash, component_id`` for every row of ``docs``.
@@ -202,10 +214,8 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     with whatever has few bits set. Rows without a key get the component of their
     fingerprint, null if no row of it has a key; an empty table gives an empty result.
     """
-    marked = written(with_fingerprint(docs.select(key, text), text, shingle_words).select(key, "simhash"), "simhash")
-    first = marked.groupBy("simhash").agg(F.min(key).alias("first"))
-    groups = components(near_pairs(first)).withColumnRenamed("node", "simhash")
-    grouped = first.join(groups, "simhash", "left").withColumn("component", F.coalesce("component", "simhash"))
+    marked = _fingerprints(docs, text, key, shingle_words)
+    grouped = _grouped(marked, key)
     least = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     owner = grouped.join(least, "component").select("simhash", "component_id")
     return marked.join(owner, "simhash").select(key, "simhash", "component_id")
@@ -215,9 +225,13 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
                          shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The rows of ``docs`` that are first, by key, in their group of near duplicates.
 
-    Of rows that repeat a key one stays. Rows without a key cannot be told apart and all stay.
+    Rows that repeat a key are judged each by its own text: one row of every group stays.
+    Rows without a key cannot be told apart and all stay.
     """
-    groups = near_duplicate_groups(docs.filter(F.col(key).isNotNull()), text, key, shingle_words)
-    first = groups.filter(F.col(key) == F.col("component_id")).select(key).distinct()
-    kept = docs.join(first, key, "left_semi").dropDuplicates([key])
+    known = docs.filter(F.col(key).isNotNull())
+    least = (_grouped(_fingerprints(known, text, key, shingle_words), key)
+             .groupBy("component").agg(F.min(F.struct("first", "simhash")).alias("least"))
+             .select(F.col("least.first").alias(key), F.col("least.simhash").alias("_simhash")))
+    kept = (with_fingerprint(known, text, shingle_words, "_simhash").join(least, [key, "_simhash"], "left_semi")
+            .dropDuplicates([key, "_simhash"]))
     return kept.select(docs.columns).union(docs.filter(F.col(key).isNull()))
