@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetlab.llm.decontamination import digest, mark_contamination
+from tweetlab.llm.embedding_whitening import fit_whitening, whiten
 from tweetlab.llm.language_id import fit_language_model, identify_language
 from tweetlab.llm.license_scan import scan_licenses
+from tweetlab.llm.periodic_runs import mark_runs
 from tweetlab.llm.pii_surrogates import replace_pii
 from tweetlab.llm.secret_scan import KINDS, listed, scan_secrets
 from tweetlab.llm.sentencepiece_codec import decode_pieces, encode_pieces, share_model
@@ -121,3 +123,29 @@ def surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     key = spark.conf.get(PII_KEY_CONF, None) or secrets.token_hex(32)
     return replace_pii(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the longest one, and digests of all and of the collapsed text."""
+    runs = F.col("runs")
+    found = mark_runs(docs.select("doc_id", "text"))
+    longest = F.get(F.array_sort(F.transform(runs, lambda r: F.struct(
+        (-r["length"]).alias("back"), r["start"].alias("start"), r["period"].alias("period")))), F.lit(0))
+    length = -F.col("longest.back")
+    lines = F.transform(runs, lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size(runs).cast("long").alias("n_runs"), "longest.start", length.alias("length"), "longest.period",
+        F.expr("-longest.back * 1000 div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2(F.coalesce("collapsed", F.lit("")), 256).alias("collapsed_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four widest directions of all, in one row for each direction."""
+    vectors = read_table(spark, data_dir, "embeddings") \
+        .select("vec_id", whole_components("embedding", 256).alias("vector")).filter("vector IS NOT NULL")
+    model = fit_whitening(vectors, components=4)
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
