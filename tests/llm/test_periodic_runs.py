@@ -8,16 +8,13 @@ from tweetlab.llm.periodic_runs import find_runs, mark_runs
 
 def brute_force(words, least=12):
     """Every maximal stretch with a period, tried for each period in turn."""
-    found = {}
+    words, found = np.unique(np.array(words, str), return_inverse=True)[1], {}
     for p in range(1, len(words) // 2 + 1):
-        i = 0
-        while i + p < len(words):
-            j = i
-            while j + p < len(words) and words[j] == words[j + p]:
-                j += 1
-            if j + p - i >= max(least, 2 * p):
-                found.setdefault((i, j + p), p)
-            i = max(j, i + 1)
+        same = np.r_[False, words[:-p] == words[p:], False]
+        starts, ends = np.flatnonzero(np.diff(same.astype(int)) == 1), np.flatnonzero(np.diff(same.astype(int)) == -1)
+        for a, b in zip(starts.tolist(), (ends + p).tolist(), strict=True):
+            if b - a >= max(least, 2 * p):
+                found.setdefault((a, b), p)
     return sorted((a, b - a, p) for (a, b), p in found.items())
 
 

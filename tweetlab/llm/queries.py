@@ -8,12 +8,14 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tweetlab.llm.common import written
 from tweetlab.llm.decontamination import digest, mark_contamination
 from tweetlab.llm.embedding_whitening import fit_whitening, whiten
 from tweetlab.llm.language_id import fit_language_model, identify_language
 from tweetlab.llm.license_scan import scan_licenses
 from tweetlab.llm.periodic_runs import mark_runs
 from tweetlab.llm.pii_surrogates import replace_pii
+from tweetlab.llm.quality_rules import apply_rules, learn_rules, text_statistics
 from tweetlab.llm.secret_scan import KINDS, listed, scan_secrets
 from tweetlab.llm.sentencepiece_codec import decode_pieces, encode_pieces, share_model
 from tweetlab.llm.simhash_dedup import near_duplicate_groups
@@ -149,3 +151,19 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
         F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every document, and whether it stays.
+
+    Documents of under ten words, or with more than a fifth of their words in repeated
+    stretches, fail outright. The others are judged by rules learned from the labelled ones.
+    """
+    docs = written(text_statistics(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text"), "statistics")
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    labels = (read_table(spark, data_dir, "labels").groupBy("doc_id")
+              .agg(F.min("quality").alias("_low"), F.max("quality").alias("_high")).filter("_low = _high"))
+    rules = learn_rules(docs.filter(~failed).join(labels, "doc_id"), F.col("_low") == 0, "doc_id")
+    return apply_rules(docs, rules).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        (~failed & F.col("rejected_by").isNull()).alias("kept"), "rejected_by")
