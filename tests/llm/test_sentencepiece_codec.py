@@ -79,9 +79,9 @@ def test_rows_round_trip(spark, merging):
     library = sentencepiece.SentencePieceProcessor(model_file=merging)
     rows = [(i, t, "x") for i, t in enumerate([*texts(60, 200), None, "", "", "the " * 9000, "y" * 3000])]
     docs = spark.createDataFrame(rows + [rows[3]], "row long, text string, IDS string")
-    encoded = encode_pieces(docs, shared, chunk_chars=300)
+    encoded = encode_pieces(docs, shared, chunk_chars=300, lossless="Same")
     got = decode_pieces(encoded, shared).collect()
-    assert encoded.columns == ["row", "text", "ids"] and len(got) == len(rows) + 1
+    assert encoded.columns == ["row", "text", "ids", "Same"] and len(got) == len(rows) + 1
     for r in got:
-        assert r.decoded == r.text and r.ids == (None if r.text is None else library.encode(r.text))
+        assert r.Same and r.decoded == r.text and r.ids == (None if r.text is None else library.encode(r.text))
     assert decode_pieces(encode_pieces(docs.limit(0), shared), shared).count() == 0

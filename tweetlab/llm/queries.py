@@ -17,7 +17,7 @@ from tweetlab.llm.periodic_runs import mark_runs
 from tweetlab.llm.pii_surrogates import replace_pii
 from tweetlab.llm.quality_rules import apply_rules, learn_rules, text_statistics
 from tweetlab.llm.secret_scan import KINDS, listed, scan_secrets
-from tweetlab.llm.sentencepiece_codec import decode_pieces, encode_pieces, share_model
+from tweetlab.llm.sentencepiece_codec import encode_pieces, share_model
 from tweetlab.llm.simhash_dedup import near_duplicate_groups
 from tweetlab.llm.top_k_search import top_k, whole_components
 from tweetlab.llm.toxicity import fit_toxicity, score_toxicity
@@ -79,10 +79,8 @@ def piece_model_path() -> str:
 
 def encode_corpus(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Piece ids of every text instead of the text, and whether decoding them gives it back."""
-    model = share_model(spark, piece_model_path())
-    read = decode_pieces(encode_pieces(docs, model), model)
-    return read.withColumns({"n_pieces": F.size("ids"), "lossless": F.col("decoded").eqNullSafe(F.col("text"))}) \
-               .drop("text", "decoded")
+    encoded = encode_pieces(docs, share_model(spark, piece_model_path()), lossless="lossless")
+    return encoded.withColumn("n_pieces", F.size("ids")).drop("text")
 
 
 def pieces(spark: SparkSession, data_dir: str) -> DataFrame:

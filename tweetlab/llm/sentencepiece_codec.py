@@ -158,38 +158,84 @@ def _giant_ids(giants: DataFrame, text: str, shared: Broadcast, chunk_chars: int
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = _model(shared)
         between = WordEncoder(model).encode_stretch
-        for frame in frames:
-            ids = [encode_chunk(model, as_chunk(r), r.state_in, r.state_out, between) for r in frame.itertuples()]
-            yield pd.DataFrame({"row": frame["row"], "chunk": frame["chunk"], "ids": ids})
+        for whole in frames:
+            for first in range(0, len(whole), _CHUNKS_AT_ONCE):
+                frame = whole.iloc[first:first + _CHUNKS_AT_ONCE]
+                ids = [np.array(encode_chunk(model, as_chunk(r), r.state_in, r.state_out, between), np.int32)
+                       for r in frame.itertuples()]
+                yield pd.DataFrame({"row": frame["row"].to_numpy(), "chunk": frame["chunk"].to_numpy(), "ids": ids})
 
     parts = chunks.join(settled, ["row", "chunk"]).mapInPandas(encode, "row long, chunk int, ids array<int>")
     ordered = F.array_sort(F.collect_list(F.struct("chunk", "ids")))
     return parts.groupBy("row").agg(F.flatten(F.transform(ordered, lambda p: p["ids"])).alias("ids"))
 
 
+class Speller:
+    """Spells the text of a list of piece ids, as UTF-8."""
+
+    def __init__(self, model: PieceModel):
+        self._spelled = {i: p.replace(SPACE, " ").encode() for p, i in model.ids.items()}
+        self._spelled |= {i: bytes([b]) for b, i in enumerate(model.byte_ids)}
+
+    def decode(self, ids: pa.ListScalar) -> bytes | None:
+        if not ids.is_valid:
+            return None
+        return b"".join(map(self._spelled.__getitem__, ids.values.to_numpy(zero_copy_only=False).tolist()))[1:]
+
+    def gives_back(self, ids: pa.ListArray, texts: list[bytes | None]) -> list[bool]:
+        """For each text, whether its ids spell it."""
+        return [self.decode(one) == text for one, text in zip(ids, texts, strict=True)]
+
+
 def encode_pieces(docs: DataFrame, model: Broadcast, text: str = "text", result: str = "ids",
-                  chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+                  chunk_chars: int = CHUNK_CHARS, lossless: str | None = None) -> DataFrame:
     """``docs`` with the piece ids of every whole text, as the model itself would split it.
 
-    A null text has null ids and an empty one none. Repeated rows get a list each. An input
-    column named like the result is replaced. ``model`` comes from :func:`share_model`.
+    A null text has null ids and an empty one none. Repeated rows get a list each. ``lossless``
+    names a further column that says whether the ids spell the text again, which they do not
+    where it holds characters that no piece and no byte covers; null ids stand for a null text.
+    An input column named like a result is replaced. ``model`` comes from :func:`share_model`.
     """
     added = T.StructType([T.StructField(result, T.ArrayType(T.IntegerType()))])
+    if lossless:
+        added.add(lossless, T.BooleanType())
 
     def start():
         pieces = _model(model)
         pieces.forget()
-        words = WordEncoder(pieces)
-        return lambda texts: (words.encode(pa.array(texts, pa.binary())),)
+        words, speller = WordEncoder(pieces), Speller(pieces) if lossless else None
+
+        def apply(texts):
+            ids = words.encode(pa.array(texts, pa.binary()))
+            return (ids, speller.gives_back(ids, texts)) if lossless else (ids,)
+
+        return apply
 
     giant = F.coalesce(F.length(f"`{text}`") > chunk_chars, F.lit(False))
     short = map_texts(docs.filter(~giant), text, added, start)
-    kept = without(docs, [result])
+    kept = without(docs, added.names)
     whole = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept)]
     giants = written(docs.filter(giant).select(F.monotonically_increasing_id().alias("row"),
                                                F.col(f"`{text}`").alias("_text"), *whole), "giants")
-    found = giants.drop("_text").join(_giant_ids(giants, "_text", model, chunk_chars), "row")
-    return short.union(found.select(*(F.col(f"c{i}").alias(c) for i, c in enumerate(kept)), F.col("ids").alias(result)))
+    found = _giant_ids(giants, "_text", model, chunk_chars)
+    if lossless:
+        found = _checked(giants.select("row", "_text").join(found, "row"), model)
+    found = giants.drop("_text").join(found, "row")
+    return short.union(found.select(*(F.col(f"c{i}").alias(c) for i, c in enumerate(kept)),
+                                    *(F.col(c).alias(n) for c, n in zip(("ids", "lossless"), added.names, strict=False))))
+
+
+def _checked(encoded: DataFrame, shared: Broadcast) -> DataFrame:
+    """``row, ids, lossless`` from ``row, _text, ids``."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        speller = Speller(_model(shared))
+        for whole in batches:
+            for first in range(0, whole.num_rows, _CHUNKS_AT_ONCE):
+                row, texts, ids = whole.slice(first, _CHUNKS_AT_ONCE).columns
+                same = speller.gives_back(ids, texts.cast(pa.binary()).to_pylist())
+                yield pa.RecordBatch.from_arrays([row, ids, pa.array(same)], names=["row", "ids", "lossless"])
+
+    return encoded.select("row", "_text", "ids").mapInArrow(check, "row long, ids array<int>, lossless boolean")
 
 
 def decode_pieces(rows: DataFrame, model: Broadcast, ids: str = "ids", result: str = "decoded") -> DataFrame:
@@ -204,21 +250,12 @@ def decode_pieces(rows: DataFrame, model: Broadcast, ids: str = "ids", result: s
     schema = T.StructType([*(rows.schema[i] for i in places), T.StructField(result, T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = _model(model)
-        m.forget()
-        spelled = {i: p.replace(SPACE, " ").encode() for p, i in m.ids.items()}
-        spelled |= {i: bytes([b]) for b, i in enumerate(m.byte_ids)}
+        speller = Speller(_model(model))
         for whole in batches:
             for first in range(0, whole.num_rows, 1000):
                 batch = whole.slice(first, 1000)
-                texts = []
-                for one in batch.column(at):
-                    if not one.is_valid:
-                        texts.append(None)
-                        continue
-                    data = b"".join(map(spelled.__getitem__, one.values.to_numpy(zero_copy_only=False).tolist()))
-                    texts.append(data[1:].decode(errors="replace"))
-                yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in places), pa.array(texts, pa.string())],
-                                                 names=schema.names)
+                found = map(speller.decode, batch.column(at))
+                texts = pa.array([t if t is None else t.decode(errors="replace") for t in found], pa.string())
+                yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in places), texts], names=schema.names)
 
     return rows.mapInArrow(run, schema)
