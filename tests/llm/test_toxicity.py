@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from tweetlab.llm.toxicity import Fit, fit_toxicity, score_toxicity
+from tweetlab.llm.toxicity import Fit, drawn, fit_toxicity, score_toxicity
 
 
 def make(n, seed=1):
@@ -46,3 +46,10 @@ def test_sample_is_bounded_and_no_toxic_text_scores_zero(spark):
     model = fit_toxicity(docs, labels, fit=Fit(positives=10, unlabelled=50))
     assert {r.score for r in score_toxicity(docs, model).collect()} == {0.0}
     assert fit_toxicity(docs.limit(0), labels.limit(0)).prior == 0
+
+
+def test_texts_are_drawn_from_tables_of_any_size(spark):
+    rows = spark.range(100_000_000, numPartitions=8)
+    # 6,000 of 50 billion are 12 of these.
+    assert 2 <= rows.filter(drawn(F.col("id"), 6_000, 50_000_000_000)).count() <= 30
+    assert rows.limit(9).filter(drawn(F.col("id"), 9, 9)).count() == 9

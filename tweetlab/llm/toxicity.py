@@ -25,7 +25,6 @@ from tweetlab.session import ship_package
 
 _BUCKETS = 1 << 18
 _PREFIXES = (4, 5, 6)
-_SHARES = 1 << 20
 _CACHED_WORDS = 200_000
 
 
@@ -120,8 +119,11 @@ def fit_weights(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior:
     return kept, w.astype(float), float(b)
 
 
-def _share(key: Column, share: float) -> Column:
-    return F.pmod(F.xxhash64(key.cast("string")), F.lit(_SHARES)) < F.lit(int(min(share, 1.0) * _SHARES))
+def drawn(key: Column, wanted: int, among: int) -> Column:
+    """Whether a key is among about ``wanted`` of ``among``, by all 64 bits of its hash."""
+    if wanted >= among:
+        return F.lit(True)
+    return F.xxhash64(key.cast("string")) < F.lit((wanted << 64) // among - (1 << 63))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, text: str = "text",
@@ -145,16 +147,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None =
         return nothing
     prior = min(max(n_toxic / n_known, 1e-4), 0.9)
     n_docs = docs.count()
-    confirmed = known.filter((F.col("_toxic") == 1) & _share(F.col(key), fit.positives / n_toxic)) \
+    confirmed = known.filter((F.col("_toxic") == 1) & drawn(F.col(key), fit.positives, n_toxic)) \
                      .select(F.col(key).alias("_key"))
     rows = docs.filter(allowed).select(F.col(key).alias("_id"), F.col(text).alias("_text"))
-    drawn = (rows.join(F.broadcast(confirmed), F.col("_id") == F.col("_key"), "left")
-             .select("_text", F.col("_key").isNotNull().alias("positive"),
-                     _share(F.concat(F.lit("u"), F.coalesce(F.col("_id").cast("string"), F.lit(""))),
-                            fit.unlabelled / max(n_docs, 1)).alias("unlabelled"))
-             .filter("positive or unlabelled"))
+    sample = (rows.join(F.broadcast(confirmed), F.col("_id") == F.col("_key"), "left")
+              .select("_text", F.col("_key").isNotNull().alias("positive"),
+                      drawn(F.concat(F.lit("u"), F.coalesce(F.col("_id").cast("string"), F.lit(""))),
+                            fit.unlabelled, n_docs).alias("unlabelled"))
+              .filter("positive or unlabelled"))
     features = T.StructType([T.StructField("features", T.ArrayType(T.IntegerType()))])
-    sample = map_texts(drawn, "_text", features, lambda: lambda texts: ([text_features(t) for t in texts],))
+    sample = map_texts(sample, "_text", features, lambda: lambda texts: ([text_features(t) for t in texts],))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         positive, unlabelled = [], []
@@ -164,7 +166,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None =
                 found = row.values.to_numpy(zero_copy_only=False)
                 positive += [found] * is_positive
                 unlabelled += [found] * is_unlabelled
-        if positive and unlabelled:
+        if positive:
+            if not unlabelled:
+                raise ValueError("no unlabelled text was drawn")
             by_content = lambda f: (len(f), f.tobytes())
             at, w, b = fit_weights(sorted(positive, key=by_content), sorted(unlabelled, key=by_content), prior, fit)
             yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, at]), pa.array(np.r_[b, w])],
