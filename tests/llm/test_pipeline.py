@@ -40,3 +40,13 @@ def test_whatever_is_called_toxic_goes(spark, tmp_path, monkeypatch):
     assert 0.3 < scored[1].score < 0.5 and scored[1].predicted == 1
     kept = {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()}
     assert kept == {i for i, r in scored.items() if r.predicted == 0} == {3, 4}
+
+
+def test_columns_named_like_results_stay(spark, tmp_path):
+    spark.createDataFrame([(0, "")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    names = ["doc_id", "text", "n_words", "items", "Score", "predicted", "simhash", "secrets"]
+    docs = spark.createDataFrame([(1, "some words", "a", "b", "c", "d", "e", "f")], names)
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs, str(tmp_path)).collect() == docs.collect(), name
+    assert stage(spark, docs.limit(0), str(tmp_path)).columns == names

@@ -8,6 +8,25 @@ from pyspark.sql import functions as F
 from tweetlab.llm.common import written
 
 
+#: A node with more than one in so many link ends is hot; there are never more hot nodes than that.
+_HOT = 1_000
+
+
+def _with_least(both: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links with the ``root`` of their node ``a``, its smallest neighbour or itself, and all roots.
+
+    A hot node's links would all be joined in one task. Its root is sent to the links instead,
+    wherever they are; only the links of other nodes are shuffled to be joined.
+    """
+    least = written(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"), F.count(F.lit(1)).alias("n")),
+                    "roots")
+    ends = least.agg(F.sum("n")).first()[0] or 0
+    is_hot = F.col("n") > ends / _HOT
+    hot = F.broadcast(least.filter(is_hot).select("a", "root"))
+    rest = both.join(hot, "a", "left_anti").join(least.filter(~is_hot).select("a", "root"), "a")
+    return both.join(hot, "a").select("a", "b", "root").union(rest.select("a", "b", "root")), least
+
+
 def _stars(edges: DataFrame, inner: bool) -> DataFrame:
     """Hang each node's larger (or, if ``inner``, smaller) neighbours on its smallest one.
 
@@ -15,14 +34,11 @@ def _stars(edges: DataFrame, inner: bool) -> DataFrame:
     no node's neighbour list is gathered, however many links it has.
     """
     both = edges if inner else edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
-    linked = both.join(least, "a")
+    linked, least = _with_least(both)
     hung = linked.select(F.col("b").alias("a"), F.col("root").alias("b"))
-    if inner:
-        hung = hung.union(least.select("a", F.col("root").alias("b")))
-    else:
-        hung = hung.filter("a > b").union(least.select("a", F.col("root").alias("b")))
-    return hung.filter("a > b").distinct()
+    if not inner:
+        hung = hung.filter("a > b")
+    return hung.union(least.select("a", F.col("root").alias("b"))).filter("a > b").distinct()
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -37,7 +53,7 @@ def components(edges: DataFrame) -> DataFrame:
                   .distinct(), "links")
     state = None
     while True:
-        now = written(_stars(_stars(now, inner=False), inner=True), "links")
+        now = written(_stars(written(_stars(now, inner=False), "links"), inner=True), "links")
         after = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if after == state:
             break

@@ -180,6 +180,10 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield linked(np.concatenate(waiting, axis=1))
 
 
+#: Fingerprints whose meeting points one task emits.
+_VALUES_IN_TASK = 20_000
+
+
 def near_pairs(fingerprints: DataFrame, column: str = "simhash") -> DataFrame:
     """``a, b``: links that connect all fingerprints within three bits of each other.
 
@@ -187,8 +191,10 @@ def near_pairs(fingerprints: DataFrame, column: str = "simhash") -> DataFrame:
     component of the result exactly when a chain of steps of at most three bits joins them.
     """
     ship_package(fingerprints.sparkSession)
-    value = fingerprints.select(F.col(column).alias("value")).filter("value is not null").distinct()
-    return (value.select(_meeting_points(F.col("value")).alias("at"), "value")
+    value = written(fingerprints.select(F.col(column).alias("value")).filter("value is not null").distinct(), "values")
+    # Each value meets others at many points, so few rows already make a full task.
+    tasks = max(fingerprints.sparkSession.sparkContext.defaultParallelism, value.count() // _VALUES_IN_TASK)
+    return (value.repartition(tasks).select(_meeting_points(F.col("value")).alias("at"), "value")
             .repartition("at").sortWithinPartitions("at", "value")
             .mapInArrow(_meet, "a long, b long"))
 
