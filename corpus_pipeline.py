@@ -33,8 +33,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of which less than a twentieth is benchmark text."""
-    return mark_contamination(docs, read_table(spark, data_dir, "benchmark")).filter(~F.col("contaminated")) \
-        .select(docs.columns)
+    own = {c: f"_{i}" for i, c in enumerate(docs.columns) if c != "text"}
+    marked = mark_contamination(docs.withColumnsRenamed(own), read_table(spark, data_dir, "benchmark"))
+    return marked.filter(~F.col("contaminated")).select(*(F.col(own.get(c, c)).alias(c) for c in docs.columns))
 
 
 def cut_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
