@@ -22,13 +22,17 @@ def test_running_count_update(spark, folder):
     assert assert_matches(jobs.running_count_update(spark, folder), jobs.RUNNING_COUNT_UPDATE_SQL, folder) > 0
 
 
-def test_collection_applied_once(spark, folder, tmp_path):
-    a = spark.createDataFrame([("x", 2), ("y", 1)], "term string, count bigint")
-    b = spark.createDataFrame([("x", 5)], "term string, count bigint")
-    state = str(tmp_path / "state")
-    first = {r.term: r.total for r in jobs.apply_collection(spark, state, "c1", a, b).collect()}
-    again = {r.term: r.total for r in jobs.apply_collection(spark, state, "c1", a, b).collect()}
-    assert first == again == {"x": 7, "y": 1}
+def test_collections_add_up_and_a_rerun_changes_nothing(spark, tmp_path):
+    counts = lambda *rows: spark.createDataFrame(rows, "term string, count bigint")
+    state, before = str(tmp_path / "state"), counts(("x", 2), ("y", 1))
+    apply = lambda name, *rows: sorted(map(tuple, jobs.apply_collection(state, name, counts(*rows), before).collect()))
+    first = apply("monday", ("x", 5))
+    assert first == [("x", 2, 5, 7), ("y", 1, 0, 1)]
+    second = apply("tuesday", ("x", 1), ("z", 3))
+    assert second == [("x", 7, 1, 8), ("y", 1, 0, 1), ("z", 0, 3, 3)]
+    files = sorted(tmp_path.rglob("*"))
+    assert apply("monday", ("x", 5)) == first and apply("tuesday", ("x", 1)) == second
+    assert sorted(tmp_path.rglob("*")) == files
 
 
 def test_entity_listing_order(spark, folder):

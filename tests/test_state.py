@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches, normalised
 from tweetlab.plans import labels, state
+from tweetlab.session import STATE_CONF
+from tweetlab.sources import versioned
 
 
 def test_snapshot_matches_sql(spark, sf001, odd):
@@ -33,5 +35,38 @@ def test_label_merge_by_runs_equals_one_merge(spark, odd, tmp_path):
     root = str(tmp_path / "labels")
     for run in runs:
         result = state.upsert_labels(spark, root, rows.filter(F.col("run_id") == run))
-    once = labels.label_upsert(spark, odd)
+    once = labels.current_labels(spark, odd)
     assert normalised(result.collect()) == normalised(once.collect())
+
+
+def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    root, day = str(tmp_path / "t"), 86_400_000 << 22
+    rows = lambda *r: spark.createDataFrame([(str(i), l, dt.datetime(2026, 3, d), "r") for i, l, d in r],
+                                            "id_str string, sentiment_label string, labeled_at timestamp, run_id string")
+    state.upsert_labels(spark, root, rows((1, "Positive", 1), (day, "Positive", 1), (2 * day, "Neutral", 1), ("x", "Neutral", 1)))
+    files = lambda: {str(p.relative_to(root)) for p in (tmp_path / "t").rglob("*.parquet")}
+    before = files()
+    got = state.upsert_labels(spark, root, rows((day, "negative", 2), (day + 1, "Neutral", 2), (3 * day, "Error: x", 2)))
+    new = {f for f in files() - before if f.startswith("data")}
+    assert new and all("_bucket=1/" in f for f in new) and before < files()
+    want = {"1": "Positive", str(day): "Negative", str(day + 1): "Neutral", str(2 * day): "Neutral", "x": "Neutral"}
+    assert {r.id_str: r.sentiment_label for r in got.collect()} == want
+    # What an interrupted merge leaves behind is not read, and does not stop the next one.
+    (tmp_path / "t" / "v=00000003").mkdir()
+    assert {r.id_str for r in versioned.read_current(spark, root).collect()} == set(want)
+    assert state.upsert_labels(spark, root, rows((5, "Neutral", 1))).count() == 6
+
+
+def test_only_errors_give_an_empty_table(spark, tmp_path):
+    rows = spark.createDataFrame([("1", None, None, "r")], "id_str string, sentiment_label string, labeled_at timestamp, run_id string")
+    assert state.upsert_labels(spark, str(tmp_path / "t"), rows).count() == 0
+
+
+def test_label_query_matches_sql_and_lasts(spark, odd, tmp_path):
+    spark.conf.set(STATE_CONF, str(tmp_path))
+    try:
+        for _ in range(2):
+            assert_matches(state.label_upsert(spark, odd), labels.LABEL_UPSERT_SQL, odd)
+    finally:
+        spark.conf.unset(STATE_CONF)
+    assert versioned.versions(spark, str(tmp_path / "labels")) == [1, 2]

@@ -1,10 +1,14 @@
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tweetlab.operators import classifier as clf
+from tweetlab.operators import epochs
 from tweetlab.plans import dataset, training
+from tweetlab.sources import versioned
+from tweetlab.sources.tables import MissingColumnsError, read_labeled
 
 
 def majority_share(labels):
@@ -61,3 +65,73 @@ def test_missing_columns_fail(spark):
     df = spark.createDataFrame([("1", "x")], "id_str string, cleaned_text string")
     with pytest.raises(training.MissingColumnError):
         training.train_and_report(df, "/nonexistent")
+
+
+def test_stopped_training_goes_on_as_if_it_had_not(spark, sf01, tmp_path):
+    rows = dataset.trainable_with_split(spark, sf01).filter("split <> 'test'").persist()
+    train, validation = rows.filter("split = 'train'"), rows.filter("split = 'validation'")
+    whole, stopped = str(tmp_path / "whole"), str(tmp_path / "stopped")
+    best = epochs.train(train, validation, whole, last=5)
+    epochs.train(train, validation, stopped, last=2)
+    again = epochs.train(train, validation, stopped, last=5)
+    saved = epochs.saved_epochs(spark, whole)
+    assert [e.epoch for e in epochs.saved_epochs(spark, stopped)] == [e.epoch for e in saved] == [1, 2, 3, 4, 5]
+    assert np.allclose(best.weights, again.weights) and saved[4].loss < saved[0].loss
+    assert best.epoch == min(e.epoch for e in saved if e.score == max(x.score for x in saved))
+    with pytest.raises(ValueError):
+        epochs.train(train.limit(0), validation, str(tmp_path / "none"))
+
+
+def test_gradient_equals_finite_differences(spark):
+    rng = np.random.default_rng(1)
+    model = epochs.EpochModel.new()
+    model.weights[:] = rng.normal(size=model.weights.shape)
+    rows = spark.createDataFrame([("a b b", "Positive"), ("", "Negative"), ("b c", "Neutral"), ("a", "Mixed")],
+                                 "cleaned_text string, sentiment_label string")
+    loss = lambda m: epochs.train_epoch(epochs.training_rows(rows), m).loss
+    after = epochs.train_epoch(epochs.training_rows(rows), model)
+    features = {f for r in rows.select(epochs.word_features()).collect() for f in r[0]}
+    assert set(np.flatnonzero(after.squares.any(1))) == features
+    for at in [(f, c) for f in list(features)[:2] for c in (0, 2)]:
+        moved = epochs.EpochModel(model.weights.copy(), model.squares)
+        moved.weights[at] += 1e-5
+        assert abs(((loss(moved) - after.loss) / 1e-5) ** 2 - after.squares[at]) < 1e-4
+
+
+def test_every_tweet_gets_a_sentiment(spark, sf01):
+    rows = training.corpus_sentiment_job(spark, sf01).collect()
+    texts = {r.id_str: r.cleaned_text for r in dataset.ds.latest_texts(spark.read.parquet(f"{sf01}/raw_tweets.parquet")).collect()}
+    assert {r.id_str: r.cleaned_text for r in rows} == {i: t for i, t in texts.items() if t is not None}
+    saved = {r.id_str: r.sentiment_label for r in dataset.latest_labelled(spark, sf01).collect()}
+    assert len(rows) == len({r.id_str for r in rows})
+    by_text = {}
+    for r in rows:
+        assert r.saved_label == saved.get(r.id_str) and r.sentiment_label in ("Negative", "Neutral", "Positive")
+        assert r.saved_label in (None, r.sentiment_label)
+        if r.saved_label is None:
+            assert by_text.setdefault(r.cleaned_text, r.sentiment_label) == r.sentiment_label
+
+
+def test_labelled_set_must_have_its_columns(spark, tmp_path):
+    spark.createDataFrame([("1", "x")], "id_str string, cleaned_text string").write.parquet(str(tmp_path / "labelled"))
+    with pytest.raises(MissingColumnsError):
+        read_labeled(spark, str(tmp_path / "labelled"))
+    empty = spark.createDataFrame([], "id_str string, cleaned_text string, sentiment_label string")
+    with pytest.raises(training.NoTrainableRows):
+        training.corpus_sentiment(empty.drop("sentiment_label"), empty, str(tmp_path / "job"))
+
+
+def test_daily_update_resumes_and_uses_earlier_days_only(spark, sf01, tmp_path):
+    texts = dataset.ds.latest_texts(spark.read.parquet(f"{sf01}/raw_tweets.parquet"))
+    rows = dataset.ds.with_labels(texts, dataset.current_labels(spark, sf01)) \
+        .withColumn("day", F.expr("date '2026-03-01' + int(pmod(xxhash64(id_str), 4))")).persist()
+    get = lambda rows, name: {r.id_str: r.predicted_label for r in training.update_daily(rows, str(tmp_path / name)).collect()}
+    whole = get(rows, "whole")
+    early = get(rows.filter("day < date '2026-03-03'"), "steps")
+    assert get(rows, "steps") == whole and early.items() <= whole.items()
+    got = [(r.day.day, whole[r.id_str], r.sentiment_label) for r in rows.collect()]
+    assert all((p is None) == (day == 1) for day, p, _ in got)
+    last = [(p, y) for day, p, y in got if day == 4]
+    assert sum(p == y for p, y in last) / len(last) >= majority_share([y for _, y in last]) + 0.10
+    days = versioned.read_versions(spark, str(tmp_path / "whole" / "accuracy")).collect()
+    assert sum(r.rows for r in days) == len(got) == len(whole)

@@ -7,9 +7,8 @@ job returns what it wrote, read back, so the result and the files cannot disagre
 from __future__ import annotations
 
 import logging
-import os
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +19,9 @@ from tweetlab.operators import profile
 from tweetlab.operators.ranking import with_row_index
 from tweetlab.plans.entities import ENTITY_COUNTS_SQL, tweets_with_entities
 from tweetlab.plans.ingest import COUNT_LINES, COUNT_MERGE_JOB_SQL
-from tweetlab.session import new_work_dir
+from tweetlab.session import new_work_dir, state_dir
 from tweetlab.sources import counts as count_io
+from tweetlab.sources import versioned
 from tweetlab.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -117,43 +117,38 @@ FROM (SELECT unnest(regexp_extract_all(line, '[^\\t-\\r\\x1c-\\x1f\\x85\\p{Z}]+'
 GROUP BY term ORDER BY term"""
 
 
-LEDGER = "_applied"
+def apply_collection(state: str, collection_id: str, added: DataFrame, before: DataFrame) -> DataFrame:
+    """Add a collection's counts to the running totals in the folder ``state``, exactly once.
 
-
-def apply_collection(spark: SparkSession, state_dir: str, collection_id: str,
-                     previous: DataFrame, added: DataFrame) -> DataFrame:
-    """Add a collection's counts to running totals exactly once.
-
-    ``state_dir`` keeps the new totals (``totals``, sorted TSV), the per-term update
-    (``update``, Parquet) and a ledger of applied collection ids. Applying an id
-    that the ledger already holds returns the recorded update and changes nothing.
+    Returns ``term, previous, added, total``. The first collection is added to the counts
+    ``before``, each later one to the totals that the one before it left. The update and its
+    sorted text are written first and the ledger entry that names them last: a run that stops
+    halfway has changed nothing, and a collection in the ledger returns what was recorded.
     """
-    ledger = os.path.join(state_dir, LEDGER)
-    update_path = os.path.join(state_dir, "update")
-    try:
-        done = spark.read.parquet(ledger).filter(F.col("collection_id") == collection_id)
-        if not done.isEmpty():
-            log.info("collection %s already applied; totals unchanged", collection_id)
-            return spark.read.parquet(update_path)
-    except AnalysisException:
-        pass
-    update = cnt.running_totals(previous, added)
-    update.write.mode("errorifexists").parquet(update_path)
-    written = spark.read.parquet(update_path)
-    count_io.write_counts(written.select("term", F.col("total").alias("count")),
-                          os.path.join(state_dir, "totals"))
-    spark.createDataFrame([(collection_id,)], "collection_id string").write.mode("append").parquet(ledger)
-    return written
+    spark = added.sparkSession
+    ledger = versioned.read_versions(spark, f"{state}/applied")
+    applied = {} if ledger is None else {r.collection_id: r.folder for r in ledger.orderBy("step").collect()}
+    if collection_id in applied:
+        log.info("collection %s already applied; totals unchanged", collection_id)
+        return spark.read.parquet(f"{applied[collection_id]}/update")
+    if applied:
+        last = list(applied.values())[-1]
+        before = spark.read.parquet(f"{last}/update").select("term", F.col("total").alias("count"))
+    folder = f"{state}/updates/{uuid.uuid4().hex}"
+    cnt.running_totals(before, added).write.parquet(f"{folder}/update")
+    update = spark.read.parquet(f"{folder}/update")
+    count_io.write_counts(update.select("term", F.col("total").alias("count")), f"{folder}/totals")
+    entry = spark.createDataFrame([(len(applied), collection_id, folder)], "step int, collection_id string, folder string")
+    versioned.write_next(entry.coalesce(1), f"{state}/applied")
+    return update
 
 
 def running_count_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Earlier count files plus this collection's entity counts, applied once."""
+    """Earlier count files plus this collection's entity counts, applied once to totals that last."""
     good, _ = count_io.read_counts_lenient(
         count_io.read_count_lines(spark, table_path(data_dir, COUNT_LINES)))
-    previous = cnt.merge_counts(good)
     added = ent.count_entities(tweets_with_entities(spark, data_dir))
-    state = new_work_dir(spark, "running-counts")
-    return apply_collection(spark, state, table_path(data_dir, TWEETS), previous, added)
+    return apply_collection(state_dir(spark, "running-counts"), table_path(data_dir, TWEETS), added, cnt.merge_counts(good))
 
 
 RUNNING_COUNT_UPDATE_SQL = f"""WITH prev AS ({COUNT_MERGE_JOB_SQL}), added AS ({ENTITY_COUNTS_SQL})

@@ -1,4 +1,4 @@
-"""Current-state tables: tweet snapshots and current labels, merged as snapshots.
+"""Current-state tables: tweet snapshots and current labels, merged bucket by bucket.
 
 The ``*_SQL`` constants state the same results in DuckDB SQL over the same tables.
 """
@@ -9,24 +9,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tweetlab.operators import labels as lab
 from tweetlab.operators import snapshots
-from tweetlab.session import new_work_dir
+from tweetlab.session import state_dir
 from tweetlab.sources import versioned
 from tweetlab.sources.tables import read_table
 
 
 def upsert_tweets(spark: SparkSession, root: str, updates: DataFrame) -> DataFrame:
     """Merge re-collected tweets into the snapshot table at ``root``."""
-    return versioned.merge_into(spark, root, lambda cur: snapshots.tweet_snapshot_upsert(updates, cur))
+    return versioned.merge_into(root, updates, versioned.posting_day(), snapshots.tweet_snapshot_upsert)
 
 
 def upsert_labels(spark: SparkSession, root: str, labels: DataFrame) -> DataFrame:
     """Merge a labelling run into the current-label table at ``root``; errors stay out."""
-    return versioned.merge_into(spark, root, lambda cur: lab.label_upsert(labels, cur))
+    return versioned.merge_into(root, labels, versioned.posting_day(), lab.label_upsert)
+
+
+def label_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current label per tweet, merged into the labelled table: errors stay out, the latest wins."""
+    return upsert_labels(spark, state_dir(spark, "labels"), read_table(spark, data_dir, "sentiment_labels")) \
+        .select(*lab.LABEL_COLUMNS)
 
 
 def tweet_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per tweet id with its latest collection and the number of versions seen."""
-    root = new_work_dir(spark, "tweet-snapshots")
+    root = state_dir(spark, "tweet-snapshots")
     return upsert_tweets(spark, root, read_table(spark, data_dir, "raw_tweets"))
 
 

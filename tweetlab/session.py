@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Session setting that names a shared folder for tables and totals that outlast a run.
+STATE_CONF = "spark.tweetlab.stateDir"
 
 
 def local_session(app_name: str = "tweetlab", cores: str = "*", shuffle_partitions: int = 8,
@@ -66,6 +68,12 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
+def state_dir(spark: SparkSession, name: str) -> str:
+    """Where a job keeps ``name`` between runs: below the folder in ``STATE_CONF``, else only for this run."""
+    root = spark.conf.get(STATE_CONF, None)
+    return os.path.join(root, name) if root else new_work_dir(spark, name)
+
+
 _SHIPPED: set[str] = set()
 
 
