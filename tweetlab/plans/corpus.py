@@ -12,6 +12,7 @@ from tweetlab.functions.text import LINE_DELIMITERS, WORD, WS, clean_text as cle
 from tweetlab.functions.text import tokenize as tokenize_column
 from tweetlab.operators import corpus, counts, profile, vocab
 from tweetlab.operators.parallel import spread
+from tweetlab.operators.near_texts import text_clusters
 from tweetlab.sources.tables import read_table
 
 TWEETS = "raw_tweets"
@@ -273,3 +274,8 @@ def repeated_cleaned_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 REPEATED_CLEANED_TEXTS_SQL = f"""WITH {CLEANED_SQL}
 SELECT cleaned_text, CAST(count(DISTINCT id_str) AS BIGINT) AS tweets, CAST(count(*) AS BIGINT) AS rows
 FROM long_enough GROUP BY cleaned_text HAVING count(DISTINCT id_str) >= 2"""
+
+
+def duplicate_text_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-identical cleaned texts, with the rows of each text and of its whole group."""
+    return text_clusters(corpus.clean_tweets(_tweets(spark, data_dir)))

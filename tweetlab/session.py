@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 #: Session setting that names a shared folder for tables and totals that outlast a run.
@@ -68,6 +68,13 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
+def materialised(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the work folder and read back, so that later steps neither repeat nor depend on its tasks."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def state_dir(spark: SparkSession, name: str) -> str:
     """Where a job keeps ``name`` between runs: below the folder in ``STATE_CONF``, else only for this run."""
     root = spark.conf.get(STATE_CONF, None)
