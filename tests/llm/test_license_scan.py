@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from tweetlab.llm.license_rules import BASE_PHRASES, RULES
 from tweetlab.llm.license_scan import scan_licenses
@@ -12,6 +13,9 @@ CASES = {
     "SPDX-License-Identifier: BSD-3-Clause": ["bsd-3-clause"],
     "Released under the MIT licence": ["mit"],
     "the permit license of apache": [],
+    "released under Ruby Films": [],
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.": ["isc"],
+    "you may not use this file except in compliance with the License": ["apache"],
     "xmit license, mit licenses, mit  (license)!": ["mit"],
 }
 
@@ -27,6 +31,37 @@ def brute_force(text):
     return len(w), sorted(i for i, _ in hits), sorted({x for _, x in hits})
 
 
+def slow_labels(text):
+    """Every rule tried on the whole text, and every detection held against every other."""
+    w = words(text)
+    line, found = f" {' '.join(w)} ", set()
+    for r in RULES:
+        for m in re.finditer(f"(?<= )(?:{r.pattern})(?= )", line):
+            first = line.count(" ", 0, m.start()) - 1
+            found.add((first, first + len(m[0].split()), r.priority, r.label))
+    better = lambda a, b: b[2] <= a[2] and b[0] <= a[0] and b[1] >= a[1] and (b[:2] != a[:2] or (b[2], b[3]) < (a[2], a[3]))
+    kept = {d[3] for d in found if not any(better(d, other) for other in found)}
+    return sorted(kept | set(brute_force(text)[2]))
+
+
+def test_suppression_equals_all_against_all(spark):
+    rng = random.Random(4)
+    parts = ["GNU", "Lesser", "General Public", "License", "licence", "licensed under the", "MIT", "CC BY-NC 4.0", "Apache", "version 2",
+             "BSD 3-Clause", "SPDX-License-Identifier:", "MPL-2.0", "and", "Creative Commons Attribution", "terms of the"]
+    texts = [" ".join(rng.choice(parts) for _ in range(n)) for n in [*range(1, 60)] * 2 + [300]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in scan_licenses(docs).collect():
+        assert r["labels"] == slow_labels(texts[r.doc_id]), texts[r.doc_id]
+
+
+def test_time_does_not_grow_with_the_square(spark):
+    docs = spark.createDataFrame([("mit license, gpl " * 40_000,)], "text string")
+    start = time.perf_counter()
+    row = scan_licenses(docs).first()
+    assert len(row.base_places) == 40_000 and row["labels"] == ["mit"]
+    assert time.perf_counter() - start < 60
+
+
 def test_there_are_hundreds_of_rules_and_they_compile():
     assert len(RULES) > 300 and all(re.compile(r.pattern) for r in RULES)
 

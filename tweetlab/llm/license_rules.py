@@ -97,6 +97,21 @@ COMMONS = (
     ("cc-by", "attribution", "by"),
 )
 
+#: Names that mean something else as well; they need the word "licence" behind them.
+ORDINARY_WORDS = frozenset(("apache(?: software)?", "artistic", "boost", "curl", "elastic", "php", "postgresql", "python software foundation",
+                            "ruby", "sleepycat", "vim", "x consortium", "internet systems consortium", "independent jpeg group"))
+
+#: Sentences that only the licence's own text has: label, keyword, words.
+BODIES = (
+    ("mit", "granted", "permission is hereby granted free of charge to any person obtaining a copy"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification"),
+    ("isc", "granted", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("zlib", "granted", "permission is granted to anyone to use this software for any purpose including commercial applications"),
+    ("boost", "granted", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("apache", "license", "you may not use this file except in compliance with the license"),
+    ("unlicense", "domain", "this is free and unencumbered software released into the public domain"),
+)
+
 _VERSION = r"(?:(?: version| v)? v?[0-9](?: [0-9])?)?"
 _WORD = r"licen[cs]e"
 
@@ -107,9 +122,9 @@ def _rules() -> list[Rule]:
         out.append(Rule(label, "spdx", f"spdx license identifier {tag}", TAG))
         for name in names:
             suffix = "" if name in ("unlicense", "beerware") else f" {_WORD}"
+            ending = suffix if name in ORDINARY_WORDS else f"(?:{suffix})?"
             for keyword in ("licensed", "released", "distributed"):
-                out.append(Rule(label, keyword, f"{keyword} under (?:the )?(?:terms of the )?{name}(?:{suffix})?{_VERSION}",
-                                GRANT))
+                out.append(Rule(label, keyword, f"{keyword} under (?:the )?(?:terms of the )?{name}{ending}{_VERSION}", GRANT))
             for keyword in ("license", "licence"):
                 out.append(Rule(label, keyword, f"{name} {keyword}{_VERSION}", NAME))
     for label, words, short in COMMONS:
@@ -120,8 +135,7 @@ def _rules() -> list[Rule]:
     out += [Rule("cc0", "cc0", "cc0(?: 1 0)?(?: universal)?", SHORT),
             Rule("public-domain", "domain", "(?:released|dedicated|placed) (?:in|in to|into|to) the public domain", GRANT),
             Rule("all-rights-reserved", "reserved", "all rights reserved", NAME),
-            Rule("mit", "granted", "permission is hereby granted free of charge to any person obtaining a copy", GRANT),
-            Rule("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification", GRANT)]
+            *(Rule(label, keyword, words, GRANT) for label, keyword, words in BODIES)]
     return sorted(out, key=lambda r: r.priority)
 
 

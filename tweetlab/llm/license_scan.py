@@ -20,6 +20,8 @@ from tweetlab.operators.parallel import compute_once
 
 _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Items that are merged one after another before blocks of them are.
+_BLOCK = 64
 _DETECTION = "array<struct<first:int,end:int,priority:int,label:string,base:boolean>>"
 
 
@@ -32,6 +34,24 @@ def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
+def _running(items: Column, kind: str, merge: Callable[[Column, Column], Column]) -> Column:
+    """Each item merged with all before it.
+
+    An array grows by being copied, so items are merged block by block, and then the blocks:
+    the work for n items is that of n * (_BLOCK + n / _BLOCK / _BLOCK) copies, not of n * n.
+    """
+    def scan(values: Column) -> Column:
+        return F.aggregate(values, F.array().cast(f"array<{kind}>"), lambda done, x: F.concat(done, F.array(
+            F.when(F.size(done) == 0, x).otherwise(merge(F.get(done, F.size(done) - 1), x)))))
+
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / _BLOCK).cast("int")),
+                         lambda b: scan(F.slice(items, b * _BLOCK + 1, F.lit(_BLOCK))))
+    return _let(blocks, lambda parts: _let(
+        scan(F.transform(parts, lambda p: F.get(p, F.size(p) - 1))),
+        lambda totals: F.flatten(F.transform(parts, lambda p, i: F.when(i == 0, p).otherwise(
+            F.transform(p, lambda x: merge(F.get(totals, i - 1), x)))))))
+
+
 def _places(normal: Column, rule: Column) -> Column:
     """All detections of one rule, as word positions.
 
@@ -42,17 +62,11 @@ def _places(normal: Column, rule: Column) -> Column:
                    F.transform(F.regexp_extract_all(normal, pattern, F.lit(0)), _spaces).alias("inside"))
 
     def walk(c: Column) -> Column:
-        start = F.struct(F.lit(-1).alias("at"), F.array().cast(_DETECTION).alias("found"))
-
-        def step(acc: Column, i: Column) -> Column:
-            first = acc["at"] + F.get(c["gaps"], i)
-            end = first + F.get(c["inside"], i)
-            one = F.struct(first.alias("first"), (end + 1).alias("end"), rule["priority"].alias("priority"),
-                           rule["label"].alias("label"), rule["base"].alias("base"))
-            return F.struct(end.alias("at"), F.concat(acc["found"], F.array(one)).alias("found"))
-
-        n = F.size(c["inside"])
-        return F.when(n > 0, F.aggregate(F.sequence(F.lit(0), n - 1), start, step)["found"])
+        steps = F.transform(c["inside"], lambda _, i: F.get(c["gaps"], i) + F.coalesce(F.get(c["inside"], i - 1), F.lit(0)))
+        detections = lambda after: F.transform(after, lambda at, i: F.struct(
+            (at - 1).alias("first"), (at + F.get(c["inside"], i)).alias("end"), rule["priority"].alias("priority"),
+            rule["label"].alias("label"), rule["base"].alias("base")))
+        return F.when(F.size(c["inside"]) > 0, _let(_let(steps, lambda s: _running(s, "int", lambda a, b: a + b)), detections))
 
     return _let(cut, walk)
 
@@ -60,24 +74,21 @@ def _places(normal: Column, rule: Column) -> Column:
 def _kept(found: Column) -> Column:
     """Detections that lie in no other of the same or a better priority.
 
-    In order of start, the furthest end so far for each priority decides, so the work grows
-    with the number of detections and not with its square.
+    In order of start, the furthest end so far for each priority decides.
     """
     ordered = F.array_sort(F.transform(found, lambda d: F.struct(
         d["first"].alias("first"), (-d["end"]).alias("back"), d["priority"].alias("priority"),
         d["label"].alias("label"))))
-    n = len(CONFIDENCE)
-    start = F.struct(F.array_repeat(F.lit(-1), n).alias("reach"),
-                     F.array().cast("array<struct<first:int,back:int,priority:int,label:string>>").alias("kept"))
-
-    def step(acc: Column, d: Column) -> Column:
-        end = -d["back"]
-        covered = F.exists(F.slice(acc["reach"], F.lit(1), d["priority"] + 1), lambda r: r >= end)
-        reach = F.transform(acc["reach"], lambda r, p: F.when(p == d["priority"], F.greatest(r, end)).otherwise(r))
-        return F.struct(reach.alias("reach"),
-                        F.when(covered, acc["kept"]).otherwise(F.concat(acc["kept"], F.array(d))).alias("kept"))
-
-    return F.aggregate(ordered, start, step)["kept"]
+    priorities = F.sequence(F.lit(0), F.lit(len(CONFIDENCE) - 1))
+    # A detection reaches to its end for its own priority and all worse ones.
+    reach = lambda d: F.transform(priorities, lambda p: F.when(p >= d["priority"], -d["back"]).otherwise(F.lit(-1)))
+
+    def judge(rows: Column) -> Column:
+        reached = _let(F.transform(rows, reach), lambda r: _running(r, "array<int>", lambda a, b: F.zip_with(a, b, lambda x, y: F.greatest(x, y))))
+        return _let(reached, lambda r: F.filter(
+            rows, lambda d, i: F.coalesce(F.get(F.get(r, i - 1), d["priority"]) < -d["back"], F.lit(True))))
+
+    return F.when(F.size(found) < 2, ordered).otherwise(_let(ordered, judge))
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
