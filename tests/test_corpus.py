@@ -1,6 +1,7 @@
 import pytest
 
 from tests.oracle import assert_matches
+from tweetlab.operators.corpus import assign_batches
 from tweetlab.plans import corpus as q
 
 CASES = [
@@ -25,3 +26,17 @@ CASES = [
 def test_matches_sql(spark, data_root, query, sql, folder):
     path = f"{data_root}/{folder}"
     assert assert_matches(query(spark, path), sql, path) > 0
+
+
+def test_batches_by_bucket_take_one_shuffle(spark):
+    rows = spark.createDataFrame([(str(i), "same") for i in range(300)] + [("x", "same")] * 700, "id_str string, cleaned_text string")
+    batched = assign_batches(rows, 20, buckets=4)
+    assert batched._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    found = {}
+    for r in batched.collect():
+        found.setdefault((r.bucket, r.batch_no), []).append(r.pos)
+    assert sum(map(len, found.values())) == 1000 and {b for b, _ in found} == {0, 1, 2, 3}
+    for (bucket, batch), places in found.items():
+        last = (bucket, batch + 1) not in found
+        assert sorted(places) == list(range(len(places))) and (last or len(places) == 20)
+    assert max(20 * n + 20 for _, n in found) < 350

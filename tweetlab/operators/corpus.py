@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tweetlab.functions.hashing import DEFAULT_SEED, seeded_hash
@@ -61,12 +61,20 @@ def sample_rows(df: DataFrame, n: int = DEFAULT_CAP, seed: int = DEFAULT_SEED) -
 
 
 def assign_batches(df: DataFrame, size: int, order: tuple[str, ...] = ("id_str", "cleaned_text"),
-                   batch_col: str = "batch_no", pos_col: str = "pos") -> DataFrame:
+                   batch_col: str = "batch_no", pos_col: str = "pos", buckets: int | None = None) -> DataFrame:
     """Number rows in ``order`` and cut them into batches of ``size``; the last may be short.
 
-    Row numbers come from :func:`with_row_index`, which avoids a single-task window.
+    Row numbers come from :func:`with_row_index`, which avoids a single-task window. Where no
+    order over all rows is needed, ``buckets`` deals the rows over so many ``bucket`` numbers, by a
+    hash of the ``order`` columns and evenly within repeats, and each bucket has batches of its own. That
+    takes one shuffle; choose as many buckets as fit a task each.
     """
-    indexed = with_row_index(df, list(order), "_r")
+    if buckets:
+        deal = F.pmod(F.xxhash64(*order, F.monotonically_increasing_id()), F.lit(buckets)).cast("int")
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy(*order)) - 1
+        indexed = df.withColumn("bucket", deal).withColumn("_r", place)
+    else:
+        indexed = with_row_index(df, list(order), "_r")
     return (indexed.withColumn(batch_col, F.floor(F.col("_r") / size).cast("long"))
             .withColumn(pos_col, (F.col("_r") % size).cast("int"))
             .drop("_r"))

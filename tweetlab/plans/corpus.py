@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tweetlab.functions.text import LINE_DELIMITERS, WORD, WS, clean_text as clean_column
 from tweetlab.functions.text import tokenize as tokenize_column
 from tweetlab.operators import corpus, counts, profile, vocab
-from tweetlab.operators.parallel import spread
 from tweetlab.operators.near_texts import text_clusters
+from tweetlab.operators.parallel import spread
+from tweetlab.session import new_work_dir
 from tweetlab.sources.tables import read_table
 
 TWEETS = "raw_tweets"
@@ -96,8 +97,10 @@ def corpus_vocabulary(tweets: DataFrame) -> DataFrame:
 
 
 def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 10,000 most frequent cleaned tokens numbered from 2, plus <PAD> and <UNK>."""
-    return corpus_vocabulary(_tweets(spark, data_dir))
+    """The 10,000 most frequent cleaned tokens numbered from 2, plus <PAD> and <UNK>, saved and read back."""
+    path = new_work_dir(spark, "vocabulary")
+    vocab.save_vocabulary(corpus_vocabulary(_tweets(spark, data_dir)), path)
+    return vocab.load_vocabulary(spark, path)[0]
 
 
 BUILD_VOCABULARY_SQL = f"""WITH {CLEANED_SQL},
