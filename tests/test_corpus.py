@@ -1,6 +1,7 @@
 import pytest
 
 from tests.oracle import assert_matches
+from tweetlab.operators import corpus, vocab
 from tweetlab.operators.corpus import assign_batches
 from tweetlab.plans import corpus as q
 
@@ -40,3 +41,12 @@ def test_batches_by_bucket_take_one_shuffle(spark):
         last = (bucket, batch + 1) not in found
         assert sorted(places) == list(range(len(places))) and (last or len(places) == 20)
     assert max(20 * n + 20 for _, n in found) < 350
+
+
+def test_large_vocabularies_give_the_same_ids(spark, sf001):
+    rows = corpus.clean_tweets(spark.read.parquet(f"{sf001}/raw_tweets.parquet"), keep=("lang",))
+    rows = rows.unionByName(spark.createDataFrame([("0", None, "")], "id_str string, lang string, cleaned_text string"))
+    words = vocab.build_vocabulary(vocab.token_frequencies(rows))
+    get = lambda sent: sorted((r.id_str, r.lang or "", r.token_ids, r.length) for r in vocab.encode_tokens(
+        rows, words, keep=("id_str", "lang"), sent=sent).collect())
+    assert get(50) == get(vocab.SENT_TOKENS)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tweetlab.operators import classifier as clf
 from tweetlab.operators import epochs
+from tweetlab.operators.label_review import review_labels
 from tweetlab.plans import dataset, training
 from tweetlab.sources import versioned
 from tweetlab.sources.tables import MissingColumnsError, read_labeled
@@ -135,3 +136,31 @@ def test_daily_update_resumes_and_uses_earlier_days_only(spark, sf01, tmp_path):
     assert sum(p == y for p, y in last) / len(last) >= majority_share([y for _, y in last]) + 0.10
     days = versioned.read_versions(spark, str(tmp_path / "whole" / "accuracy")).collect()
     assert sum(r.rows for r in days) == len(got) == len(whole)
+
+
+def test_review_finds_changed_labels_without_having_seen_them(spark, sf01):
+    rows = dataset.latest_labelled(spark, sf01).withColumn("odd", F.expr("pmod(xxhash64(cleaned_text), 20) = 0")).persist()
+    other = F.expr("CASE sentiment_label WHEN 'Negative' THEN 'Positive' ELSE 'Negative' END")
+    # The labels of a twentieth of the texts are made wrong for the test.
+    wrong = rows.withColumn("sentiment_label", F.when(F.col("odd"), other).otherwise(F.col("sentiment_label")))
+    got = review_labels(wrong).collect()
+    assert sorted(r.review_rank for r in got) == list(range(1, rows.count() + 1))
+    got.sort(key=lambda r: r.review_rank)
+    assert got == sorted(got, key=lambda r: (r.label_score, r.id_str))
+    odd = {r.id_str for r in rows.filter("odd").collect()}
+    first = sum(r.id_str in odd for r in got[:len(got) // 10]) / len(odd)
+    assert first > 0.3
+    by_text = {}
+    for r in got:
+        assert abs(sum(r.scores) - 1) < 1e-6 and r.label_score == r.scores[epochs.CLASSES.index(r.sentiment_label)]
+        assert by_text.setdefault(r.cleaned_text, r.scores) == r.scores
+    text = got[0].cleaned_text
+    turned = wrong.withColumn("sentiment_label", F.when(F.col("cleaned_text") == text, other).otherwise(F.col("sentiment_label")))
+    again = next(r for r in review_labels(turned).collect() if r.cleaned_text == text)
+    assert np.allclose(again.scores, by_text[text], atol=1e-8)
+
+
+def test_review_of_few_labels(spark):
+    rows = spark.createDataFrame([("1", "a", "Positive"), ("2", "a", "Negative")], "id_str string, cleaned_text string, sentiment_label string")
+    assert [r.scores for r in review_labels(rows).collect()] == [[0.333333333] * 3] * 2
+    assert review_labels(rows.limit(0)).count() == 0

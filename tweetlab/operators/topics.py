@@ -1,4 +1,4 @@
-"""What the current labels say about topics, and which tweets still wait for a label."""
+"""What labels say about topics, which topics go together, and which tweets still wait for a label."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from tweetlab.operators.corpus import MIN_LENGTH
 from tweetlab.operators.entities import hashtag_texts
 from tweetlab.operators.labels import label_upsert
 from tweetlab.operators.parallel import spread
+from tweetlab.operators.skew import join_facts
+from tweetlab.session import materialised
 from tweetlab.streaming.jobs import posted_at
 
 _DAY_SECONDS = 86_400
@@ -46,3 +48,31 @@ def labelling_backlog(tweets: DataFrame, labels: DataFrame, min_length: int = MI
     tried = labels.groupBy("id_str").agg(F.count(F.lit(1)).alias("failures"), F.max(usable).alias("usable"))
     return (last.join(tried, "id_str", "left").filter(~F.coalesce("usable", F.lit(False)))
             .select("id_str", "cleaned_text", F.coalesce("failures", F.lit(0).cast("long")).alias("failures")))
+
+
+def related_hashtags(tweets: DataFrame) -> DataFrame:
+    """How often two lower-cased hashtags share a tweet, and how that compares with chance.
+
+    One row per pair that meets: ``hashtag_a`` (the smaller by bytes), ``hashtag_b``, the ``tweets``
+    with both, ``tweets_a`` and ``tweets_b`` with each, and ``lift``, above 1 where they meet more
+    often than independent tags would. A tweet counts once, as last collected.
+
+    Pairs are counted before they are shuffled. A tag that meets very many others has many rows
+    here, so its count is sent to them.
+    """
+    tags = F.array_sort(F.array_distinct(F.transform(hashtag_texts(), F.lower)))
+    tagged = materialised(tweets.select("id_str", F.struct("collected_at", tags.alias("tags")).alias("row"))
+                          .groupBy("id_str").agg(F.max("row")["tags"].alias("tags")).filter(F.size("tags") > 0)
+                          .select("tags"), "tags")
+    n = tagged.count()
+    later = F.slice("tags", F.col("at") + 2, F.size("tags"))
+    pairs = materialised(tagged.select("tags", F.posexplode("tags").alias("at", "hashtag_a"))
+                         .select("hashtag_a", F.explode(later).alias("hashtag_b"))
+                         .groupBy("hashtag_a", "hashtag_b").agg(F.count(F.lit(1)).alias("tweets")), "pairs")
+    counts = materialised(tagged.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("n")), "tag-counts")
+    for side in ("a", "b"):
+        facts = pairs.groupBy(F.col(f"hashtag_{side}").alias("tag")).agg(F.count(F.lit(1)).alias("_pairs")).join(counts, "tag")
+        facts = materialised(facts.select(F.col("tag").alias(f"hashtag_{side}"), "_pairs", F.col("n").alias(f"tweets_{side}")), "facts")
+        pairs = join_facts(pairs, facts, [f"hashtag_{side}"], "_pairs").drop("_pairs")
+    lift = F.col("tweets") * F.lit(float(n)) / (F.col("tweets_a").cast("double") * F.col("tweets_b"))
+    return pairs.select("hashtag_a", "hashtag_b", "tweets", "tweets_a", "tweets_b", lift.alias("lift"))

@@ -1,4 +1,4 @@
-"""Topic sentiment and the next labelling run, over ``raw_tweets`` and ``sentiment_labels``.
+"""Topics, reply threads and the next labelling run, over ``raw_tweets`` and ``sentiment_labels``.
 
 The ``*_SQL`` constants state the same results in DuckDB SQL over the same tables.
 """
@@ -9,7 +9,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tweetlab.operators import topics
+from tweetlab.operators import threads, topics
 from tweetlab.operators.corpus import assign_batches
 from tweetlab.operators.labelling import build_label_prompts
 from tweetlab.plans.corpus import LABEL_BATCH, clean_sql
@@ -57,3 +57,25 @@ placed AS (SELECT id_str, cleaned_text, coalesce(failures, 0) AS failures, row_n
            FROM cleaned LEFT JOIN tried USING (id_str)
            WHERE length(cleaned_text) > 20 AND id_str NOT IN (SELECT id_str FROM current))
 SELECT id_str, cleaned_text, failures, r // 20 AS batch_no, CAST(r % 20 AS INTEGER) AS pos FROM placed"""
+
+
+def related_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags that share tweets, with how much more often than by chance."""
+    return topics.related_hashtags(read_table(spark, data_dir, "raw_tweets"))
+
+
+RELATED_HASHTAGS_SQL = """WITH
+last AS (SELECT id_str, arg_max({'tags': entities.hashtags}, collected_at) AS t FROM raw_tweets GROUP BY id_str),
+tagged AS (SELECT DISTINCT id_str, lower(tag.text) AS tag FROM (SELECT id_str, unnest(t.tags) AS tag FROM last)
+           WHERE tag.text IS NOT NULL),
+counts AS (SELECT tag, count(*) AS n FROM tagged GROUP BY tag),
+pairs AS (SELECT a.tag AS hashtag_a, b.tag AS hashtag_b, count(*) AS tweets
+          FROM tagged a JOIN tagged b ON a.id_str = b.id_str AND a.tag < b.tag GROUP BY ALL)
+SELECT hashtag_a, hashtag_b, tweets, a.n AS tweets_a, b.n AS tweets_b,
+       tweets * (SELECT count(DISTINCT id_str) FROM tagged) / (a.n * b.n) AS lift
+FROM pairs JOIN counts a ON a.tag = hashtag_a JOIN counts b ON b.tag = hashtag_b"""
+
+
+def reply_thread_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversations of two tweets or more: how large they are, who takes part and in what mood."""
+    return threads.reply_threads(read_table(spark, data_dir, "raw_tweets"), read_table(spark, data_dir, "sentiment_labels"))
