@@ -4,7 +4,10 @@ import random
 import re
 from itertools import product
 
-from tweetlab.llm.pii_surrogates import GIVEN_NAMES, replace_pii, surrogate_collisions
+from pyspark.sql import functions as F
+
+from tweetlab.llm import pii_surrogates
+from tweetlab.llm.pii_surrogates import GIVEN_NAMES, exchanged_names, replace_pii, surrogate_collisions
 
 KEY = "a key made up for the tests"
 
@@ -30,7 +33,7 @@ def test_formats_and_kinds(spark):
     shapes = [r"é [a-z]{3}\.\d\d@[a-z]{4}\d\.[a-z]{7}\.com\.example x", r"call \+1 \(\d{3}\) \d{3}-\d{4} now",
               r"\d{4} \d{4} \d{4} \d{4}\.", r"at (\d{1,3}\.){3}\d{1,3},", r"id \d{9}",
               r"Mr\. ([A-Z][a-z]{4}) and [A-Z][a-z]+ \1", r"[А-Я][а-яё]+ [А-ЯЁ][а-яё]{6}",
-              r"[A-Z]{2}\d\d( \d{4}){4} \d\d", r"1\.2\.3 and 2024"]
+              r"DE\d\d( \d{4}){4} \d\d", r"1\.2\.3 and 2024"]
     for i, shape in enumerate(shapes):
         assert re.fullmatch(shape, got[i].text), got[i].text
         assert i == 8 or got[i].text != texts[i]
@@ -89,3 +92,45 @@ def test_odd_rows(spark):
     got = sorted((r.doc_id, r.text is None, len(r.pii_kinds)) for r in out.collect())
     assert got == [(1, True, 0), (2, False, 0), (2, False, 0), (3, False, 2000)]
     assert replace_pii(docs.limit(0), KEY).count() == 0
+
+
+def test_names_of_many_shapes(spark):
+    texts = ["Mary McDonald", "Dr. O'Brien", "John F. Kennedy and F. Kennedy", "Priya Sharma", "my name is Uzoma Okafor.", "Dr. J. R. MacLeod",
+             "Macron and O'Hara and United States and U.S. law"]
+    got = replaced(spark, texts)
+    shapes = [r"[A-Z]\w+ Mc[A-Z][a-z]{5}", r"Dr\. O'[A-Z][a-z]{4}", r"[A-Z]\w+ [A-Z]\. ([A-Z][a-z]{6}) and F\. \1", r"[A-Z]\w+ [A-Z][a-z]{5}",
+              r"my name is [A-Z][a-z]{4} [A-Z][a-z]{5}\.", r"Dr\. [A-Z]\. [A-Z]\. Mac[A-Z][a-z]{3}"]
+    for i, shape in enumerate(shapes):
+        assert re.fullmatch(shape, got[i].text), got[i].text
+        assert not re.search(r"Mary|Donald|Brien|John|Kennedy|Priya|Sharma|Uzoma|Okafor|Leod", got[i].text) and set(got[i].pii_kinds) == {"name"}
+    assert (got[6].text, got[6].pii_kinds) == (texts[6], [])
+
+
+def test_given_names_are_permuted_by_the_key():
+    given = exchanged_names(KEY)
+    for names in map(str.split, GIVEN_NAMES.values()):
+        assert {given[n] for n in names} == set(names) and all(given[n] != n for n in names)
+        moves = {(names.index(given[n]) - i) % len(names) for i, n in enumerate(names)}
+        assert len(moves) > 1
+    assert len(given) == sum(len(n.split()) for n in GIVEN_NAMES.values()) and given != exchanged_names("another key")
+
+
+def test_account_numbers_keep_country_and_checksum(spark):
+    def checksum(iban):
+        plain = iban.replace(" ", "")
+        return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
+
+    accounts = [f"{10**17 + 7 * i:018d}" for i in range(300)] + ["NWBK60161331926819"]
+    ibans = [f"GB{98 - checksum('GB00' + a):02d}{a}" for a in accounts]
+    ibans += ["GB00" + accounts[0], "GB12" + accounts[0], "DE44 5001 0517 5407 3249 31"]
+    got = replaced(spark, ibans)
+    new = [got[i].text for i in range(len(ibans))]
+    assert [checksum(n) for n in new[:301]] == [1] * 301 and checksum(new[-1]) == 1 and new[-1].startswith("DE")
+    assert all(n[:2] == i[:2] and n[4:] != i[4:] for n, i in zip(new, ibans, strict=True)) and len(set(new)) == len(ibans)
+
+
+def test_collisions_are_found(spark, monkeypatch):
+    docs = spark.createDataFrame([("10.0.0.1 and 10.0.0.2",), ("10.0.0.1",)], "text string")
+    assert surrogate_collisions(docs, KEY).count() == 0
+    monkeypatch.setattr(pii_surrogates, "_ip", lambda value, key: F.lit("10.9.9.9"))
+    assert [tuple(r) for r in surrogate_collisions(docs, KEY).collect()] == [("ip", "10.9.9.9", 2)]

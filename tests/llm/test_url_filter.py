@@ -1,3 +1,4 @@
+import time
 from itertools import product
 
 from tweetlab.llm.url_filter import Rule, RuleTrie, filter_urls, split_url
@@ -22,6 +23,14 @@ def test_trie_equals_brute_force():
         assert trie.match(host.encode(), path.encode()) == brute_force(host, path), (host, path)
 
 
+def test_very_long_segments():
+    trie = RuleTrie([*RULES, Rule("allow", "net", "/" + "a" * 2_000)])
+    start = time.perf_counter()
+    assert trie.match(b"net", b"/" + b"a" * 5_000_000) == ("net/" + "a" * 2_000, "allow")
+    assert trie.match(b"net", b"/b" * 1_000_000) == ("net/", "block")
+    assert time.perf_counter() - start < 1
+
+
 def test_url_parts():
     assert split_url(b"HTTP://A.Example.COM?x=/y") == (b"a.example.com", b"")
     assert split_url("https://É.fr/A/b?c#d".encode()) == ("É.fr".encode(), b"/A/b")

@@ -5,12 +5,13 @@ consonants stay such in their own script and case, and separators stay. The mapp
 undone with the key, so two different values never share a surrogate, and the same value gets
 the same one in every document, without a table of all values. Given names are exchanged
 within their own list, which keeps gender and script. A phone number gets the same digits with
-or without separators and country code. :func:`surrogate_collisions` checks the
-property on a corpus.
+or without separators and country code, and account numbers keep their country and a valid
+checksum. :func:`surrogate_collisions` checks over a corpus that no two values meet.
 """
 
 from __future__ import annotations
 
+import hmac
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -22,9 +23,11 @@ from tweetlab.operators.parallel import compute_once
 #: Given names by script and gender; a name is replaced by another of its list.
 GIVEN_NAMES = {
     "latin female": "Anna Maria Emma Julia Laura Sarah Sophie Claire Camille Lucía Carmen Elena Marta Ingrid Greta Heidi "
-                    "Alice Emily Olivia Charlotte Isabel Nora Jane Mary Linda Susan Karen Nancy Petra Monika",
+                    "Alice Emily Olivia Charlotte Isabel Nora Jane Mary Linda Susan Karen Nancy Petra Monika "
+                    "Priya Anjali Fatima Aisha Yuki Sakura Chiara Giulia Ana Beatriz Zofia Ayşe",
     "latin male": "John James Robert Michael William David Thomas Peter Paul Daniel Pierre Jean Louis Antoine Hans "
-                  "Klaus Jürgen Stefan Carlos Juan Miguel Pablo Diego Javier George Henry Oliver Samuel Walter Frank",
+                  "Klaus Jürgen Stefan Carlos Juan Miguel Pablo Diego Javier George Henry Oliver Samuel Walter Frank "
+                  "Raj Arjun Mohammed Ahmed Hiroshi Kenji Marco Giovanni João Pedro Piotr Mehmet",
     "cyrillic female": "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана Екатерина Юлия",
     "cyrillic male": "Иван Александр Дмитрий Сергей Андрей Алексей Михаил Николай Владимир Павел",
     "greek female": "Μαρία Ελένη Κατερίνα Σοφία Άννα Γεωργία",
@@ -40,9 +43,14 @@ _ALPHABETS = (
     "αεηιουωάέήίόύώ", "βγδζθκλμνξπρσςτφχψ", "ΑΕΗΙΟΥΩΆΈΉΊΌΎΏ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
 )
 
-_WORD = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
-#: One part of a name, as it also stands alone.
-_PART = r"(?<!\p{L})\p{Lu}\p{Ll}+(?!\p{L})"
+#: What some family names begin with; it stays as it is.
+_PREFIX = r"(?:Ma?c(?=\p{Lu})|[OD]['’](?=\p{Lu}))"
+_WORD = rf"{_PREFIX}?\p{{Lu}}\p{{Ll}}+(?:-\p{{Lu}}\p{{Ll}}+)?"
+_INITIALS = r"(?: \p{Lu}\.)*"
+#: One part of a name, as it also stands alone, or an initial.
+_PART = rf"(?<!\p{{L}})(?:{_PREFIX}?\p{{Lu}}\p{{Ll}}+(?!\p{{L}})|\p{{Lu}}(?=\.))"
+#: Words that a name follows, whichever name it is.
+_INTRODUCED = r"(?<=[Nn]ame is |[Nn]ame: |Name ist |m'appelle |[Mm]e llamo )"
 #: Calling codes; none begins another, so the digits alone tell where the code ends.
 _COUNTRY = r"^\+(?:[17]|2_[07]|3_[0-469]|4_[013-9]|5_[1-8]|6_[0-6]|8_[1246]|9_[0-58]|[0-9]_[0-9]_[0-9])".replace("_", "[ ().-]*")
 _GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
@@ -56,8 +64,8 @@ KINDS = {
     "phone": r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])"
              r"|\+[0-9]{8,15}(?![0-9])",
     "number": r"(?<![0-9])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{9,12})(?![0-9])",
-    "name": rf"(?<!\p{{L}})(?=\p{{Lu}})(?:(?:{TITLES.replace(' ', '|')})\.? {_WORD}(?: {_WORD})?"
-            rf"|(?:{_GIVEN}) {_WORD})(?!\p{{L}})",
+    "name": rf"(?<!\p{{L}})(?=\p{{Lu}})(?:(?:{TITLES.replace(' ', '|')})\.?{_INITIALS} {_WORD}(?:{_INITIALS} {_WORD})?"
+            rf"|(?:{_GIVEN}){_INITIALS} {_WORD}|{_INTRODUCED}{_WORD}{_INITIALS} {_WORD})(?!\p{{L}})",
 }
 _ANY = "|".join(f"(?:{p})" for p in KINDS.values())
 
@@ -119,6 +127,25 @@ def _card(value: Column, key: str) -> Column:
         head, F.pmod(_luhn(digits(value)) - _luhn(F.concat(digits(head), F.lit("0"))), F.lit(10)).cast("string")))
 
 
+def _mod_97(text: Column) -> Column:
+    """The remainder of a string of digits and capitals, read as one number with A as 10 and Z as 35."""
+    return F.aggregate(_characters(F.replace(text, F.lit(" "))), F.lit(0), lambda a, c: F.when(
+        c <= "9", a * 10 + F.ascii(c) - 48).otherwise(a * 100 + F.ascii(c) - 55) % 97)
+
+
+def _iban(value: Column, key: str) -> Column:
+    """The country stays, the account is moved, and the check digits are set so that the checksum is as before.
+
+    Check digits that no valid number has stay too, so that they never meet those of another value.
+    """
+    part = lambda at, n: F.substring(value, F.lit(at), n)
+    country, check, account = part(1, F.lit(2)), part(3, F.lit(2)), part(5, F.length(value))
+    return _let(_scrambled(account, key, "iban"), lambda new: _let(
+        F.pmod(_mod_97(F.concat(account, country, check)) - _mod_97(F.concat(new, country, F.lit("00"))), F.lit(97)),
+        lambda c: F.concat(country, F.when(check.isin("00", "01", "99"), check).otherwise(
+            F.lpad(F.when(c < 2, c + 97).otherwise(c).cast("string"), 2, "0")), new)))
+
+
 def _ip(value: Column, key: str) -> Column:
     def turn(octets: Column, tag: str) -> Column:
         return F.aggregate(octets, F.array().cast("array<string>"), lambda acc, o: F.concat(acc, F.array(
@@ -136,19 +163,30 @@ def _respelled(text: Column, words: Column, new: Callable[[Column], Column]) ->
         gap, F.coalesce(new(w), w, F.lit(""))))), "")
 
 
+def exchanged_names(key: str) -> dict[str, str]:
+    """Each given name's surrogate: the next one of its list, in an order that only the key tells."""
+    out = {}
+    for names in GIVEN_NAMES.values():
+        order = sorted(names.split(), key=lambda n: hmac.digest(key.encode(), n.encode(), "sha256"))
+        out |= zip(order, order[1:] + order[:1], strict=True)
+    return out
+
+
 def _name_part(word: Column, key: str) -> Column:
-    """Titles stay, given names rotate within their list, other names are respelled.
+    """Titles stay, given names are exchanged within their list, other names are respelled.
 
     A respelling that is itself a title or a listed name is respelled again until it is none,
     so it can never meet the surrogate of one.
     """
-    pools = F.lit([names.split() for names in GIVEN_NAMES.values()])
-    listed = [*TITLES.split(), *" ".join(GIVEN_NAMES.values()).split()]
-    respell = lambda w: _chain(_characters(w), key, "family", never_first=True)
+    given = exchanged_names(key)
+    listed = [*TITLES.split(), *given]
     taken = lambda w: F.array_contains(F.lit(listed), w)
-    pool = F.get(F.filter(pools, lambda p: F.array_contains(p, word)), F.lit(0))
-    other = _let(pool, lambda p: F.when(p.isNotNull(), F.get(p, F.pmod(
-        F.array_position(p, word) + F.pmod(_draw(key, "given", F.lit("")), F.size(p) - 1), F.size(p)).cast("int"))))
+
+    def respell(w: Column) -> Column:
+        return _let(F.regexp_extract(w, f"^{_PREFIX}", 0), lambda p: F.concat(p, _chain(
+            _characters(F.substring(w, F.length(p) + 1, F.length(w))), key, "family", never_first=True)))
+
+    other = F.try_element_at(F.map_from_arrays(F.lit(list(given)), F.lit(list(given.values()))), word)
     free = _let(respell(word), lambda new: F.when(taken(new), F.aggregate(
         F.sequence(F.lit(1), F.lit(len(listed))), new, lambda w, _: F.when(taken(w), respell(w)).otherwise(w))).otherwise(new))
     return F.when(F.array_contains(F.lit(TITLES.split()), word), word).otherwise(F.coalesce(other, free))
@@ -162,6 +200,7 @@ def _known_parts(entities: Column, key: str) -> Column:
     """Surrogates of the single parts of all names among the entities of a text, as a map."""
     names = F.filter(entities, lambda e: e["kind"] == "name")
     parts = F.array_except(F.flatten(F.transform(names, lambda e: _words(e["value"]))), F.lit(TITLES.split()))
+    parts = F.filter(parts, lambda p: F.length(p) > 1)
     return _let(parts, lambda p: F.map_from_arrays(p, F.transform(p, lambda w: _name_part(w, key))))
 
 
@@ -187,13 +226,14 @@ def _phone(value: Column, key: str) -> Column:
 
 
 def kind_of(value: Column) -> Column:
-    """The first kind whose pattern fits a whole detected value."""
-    return F.coalesce(*(F.when(value.rlike(f"^(?:{p})$"), F.lit(k)) for k, p in KINDS.items()), F.lit("number"))
+    """The first kind whose pattern fits a whole detected value; names may be known by the words before them only."""
+    return F.coalesce(*(F.when(value.rlike(f"^(?:{p})$"), F.lit(k)) for k, p in KINDS.items()),
+                      F.when(value.rlike("[0-9]"), F.lit("number")).otherwise(F.lit("name")))
 
 
 def surrogate(value: Column, kind: Column, key: str) -> Column:
     """The replacement of a detected value under a secret key."""
-    made = {"email": _email, "ip": _ip, "card": _card, "phone": _phone, "name": _name}
+    made = {"email": _email, "ip": _ip, "iban": _iban, "card": _card, "phone": _phone, "name": _name}
     out = _scrambled(value, key, "number")
     for name, make in made.items():
         out = F.when(kind == name, make(value, key)).otherwise(out)
@@ -237,9 +277,9 @@ def replace_pii(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 def surrogate_collisions(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``kind, surrogate, n_values`` of surrogates that stand for several values; there should be none.
 
-    Values that differ only in separators or letter case are the same number or address.
+    Numbers that differ only in separators are the same one. Entities are made distinct before they are shuffled.
     """
-    plain = lambda c: F.lower(F.regexp_replace(c, r"[ ().-]", ""))
+    plain = lambda c: F.when(F.col("kind").isin("iban", "card", "phone", "number"), F.regexp_replace(c, "[ ().-]", "")).otherwise(F.col(c))
     found = _entities(docs, text, key, []).select(F.explode("_pii_entities").alias("e")).select("e.*").distinct()
-    return (found.groupBy("kind", plain(F.col("surrogate")).alias("surrogate"))
-            .agg(F.count_distinct(plain(F.col("value"))).alias("n_values")).filter("n_values > 1"))
+    return (found.select("kind", plain("value").alias("value"), plain("surrogate").alias("surrogate")).distinct()
+            .groupBy("kind", "surrogate").agg(F.count(F.lit(1)).alias("n_values")).filter("n_values > 1"))

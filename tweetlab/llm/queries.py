@@ -14,7 +14,7 @@ from tweetlab.llm.embedding_whitening import fit_whitening, whiten
 from tweetlab.llm.language_id import fit_language_model, identify_language
 from tweetlab.llm.license_scan import scan_licenses
 from tweetlab.llm.periodic_runs import mark_runs
-from tweetlab.llm.pii_surrogates import replace_pii
+from tweetlab.llm.pii_surrogates import replace_pii, surrogate_collisions
 from tweetlab.llm.quality_rules import apply_rules, learn_rules, text_statistics
 from tweetlab.llm.secret_scan import KINDS, listed, scan_secrets
 from tweetlab.llm.sentencepiece_codec import encode_pieces, share_model
@@ -119,10 +119,14 @@ def surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with surrogates for its personal data.
 
     The key comes from the session setting named by ``PII_KEY_CONF``; without one a new key
-    is drawn, so surrogates then agree within this run only.
+    is drawn, so surrogates then agree within this run only. Stops where two values of the
+    corpus would get the same surrogate.
     """
     key = spark.conf.get(PII_KEY_CONF, None) or secrets.token_hex(32)
-    return replace_pii(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    if not surrogate_collisions(docs, key).isEmpty():
+        raise ValueError("different values share a surrogate; use another key")
+    return replace_pii(docs, key)
 
 
 def periodic_runs(docs: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Exact top-k inner-product search with Fagin's threshold algorithm.
 
 Vectors are cut into blocks. In a block every dimension has a list of its vectors sorted by
-that component. A query reads the lists from its favourable end, in steps, scores each
+that component, once, and the queries stream past it. A query reads the lists from its favourable end, in steps, scores each
 vector it meets for the first time, and stops once no unseen vector can beat its k-th best:
 an unseen vector scores at most the sum of what the lists hold at the depth reached.
 """
@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from tweetlab.llm.common import written
 from tweetlab.session import ship_package
 
-#: Vectors in one block and queries in one block; a task holds one block of each at a time.
+#: Vectors that a task holds and sorts at a time, and queries that pass them in one task. More
+#: queries than that are dealt to several tasks, each with a copy of the block.
 BLOCK_VECTORS = 8_192
-BLOCK_QUERIES = 2_048
+BLOCK_QUERIES = 262_144
 _FIRST_STEP = 64
 _EXACT = float(1 << 53)
 
@@ -66,18 +67,27 @@ def threshold_search(query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, or
     return list(zip(best_ids.tolist(), map(int, best_scores.tolist()), strict=True))
 
 
-def _search_block(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> Iterator[tuple[int, int, int]]:
-    if not len(queries) or not len(vectors):
-        return
-    q, v = (np.array(x["vector"].tolist(), dtype=object) for x in (queries, vectors))
-    largest = [max(abs(int(a.max())), abs(int(a.min()))) for a in (q, v)]
-    exact = largest[0] * largest[1] * q.shape[1] < _EXACT
-    q, v = (a.astype(float if exact else object) for a in (q, v))
-    order = np.argsort(-v, axis=0, kind="stable").T
-    ids = vectors["id"].to_numpy()
-    for own, query in zip(queries["id"].to_numpy(), q, strict=True):
-        for found, score in threshold_search(query, v, ids, order, k, own):
-            yield int(own), found, score
+class _Block:
+    """Vectors of one length with their sorted lists."""
+
+    def __init__(self, rows: pd.DataFrame):
+        self.ids = rows["id"].to_numpy()
+        self.whole = np.stack(rows["vector"].to_list())
+        self.order = np.argsort(self.whole, axis=0)[::-1].T
+        self.floats = self.whole.astype(float)
+        self.largest = _largest(self.whole)
+
+    def search(self, queries: pd.DataFrame, k: int) -> Iterator[tuple[int, int, int]]:
+        q = np.stack(queries["vector"].to_list())
+        exact = self.largest * _largest(q) * q.shape[1] < _EXACT
+        q, v = (q.astype(float), self.floats) if exact else (q.astype(object), self.whole.astype(object))
+        for own, query in zip(queries["id"].to_numpy(), q, strict=True):
+            for found, score in threshold_search(query, v, self.ids, self.order, k, own):
+                yield int(own), found, score
+
+
+def _largest(vectors: np.ndarray) -> int:
+    return max(abs(int(vectors.max())), abs(int(vectors.min())))
 
 
 def top_k(vectors: DataFrame, is_query: str, k: int = 10, key: str = "vec_id", vector: str = "vector",
@@ -90,8 +100,8 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 10, key: str = "vec_id", v
     part, and vectors of different length are never compared. Of rows that repeat a key
     with the same vector one counts. An empty table gives an empty result.
 
-    Every block of queries meets every block of vectors in a task of its own; only the
-    k best of each pair of blocks are shuffled again.
+    Each block of vectors is shuffled once, the queries go to every block, and only the k best
+    of a query in a block are shuffled again.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -105,17 +115,29 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 10, key: str = "vec_id", v
     length = F.size("vector").alias("length")
     part = lambda count, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    asked = (usable.filter("asks").select("id", "vector", length, part(query_parts, 1).alias("query_part"))
-             .withColumn("part", every(parts)))
-    held = (usable.select("id", "vector", length, part(parts, 2).alias("part"))
+    held = (usable.select("id", "vector", length, part(parts, 2).alias("part"), F.lit(False).alias("asks"))
             .withColumn("query_part", every(query_parts)))
+    asked = (usable.filter("asks").select("id", "vector", length, F.lit(True).alias("asks"), part(query_parts, 1).alias("query_part"))
+             .withColumn("part", every(parts)))
     keys = ["length", "query_part", "part"]
 
-    def search(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(list(_search_block(queries, block, k)), columns=["query_id", "found", "score"])
-
-    found = (asked.groupBy(*keys).cogroup(held.groupBy(*keys))
-             .applyInPandas(search, "query_id long, found long, score long"))
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        now, seen, block = None, [], None
+        for batch in batches:
+            for (*key, asks), rows in batch.groupby([*keys, "asks"]):
+                if key != now:
+                    now, seen, block = key, [], None
+                if not asks:
+                    seen.append(rows)
+                    continue
+                if block is None and seen:
+                    block, seen = _Block(pd.concat(seen)), []
+                if block:
+                    yield pd.DataFrame(list(block.search(rows, k)), columns=["query_id", "found", "score"])
+
+    # A block's vectors come first, then its queries.
+    found = (held.unionByName(asked).repartition(*keys).sortWithinPartitions(*keys, "asks")
+             .mapInPandas(search, "query_id long, found long, score long"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "found")
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", F.col("found").alias(key), "score"))

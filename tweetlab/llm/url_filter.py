@@ -7,6 +7,7 @@ with most host labels, then the longest path.
 
 from __future__ import annotations
 
+from bisect import insort
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -35,17 +36,20 @@ class Rule(NamedTuple):
 class _Path:
     """Rules below one path: by the next whole segment, and by the unfinished tail they end in."""
 
-    __slots__ = ("segments", "tails")
+    __slots__ = ("lengths", "segments", "tails")
 
     def __init__(self):
         self.segments: dict[bytes, _Path] = {}
         self.tails: dict[bytes, tuple[str, str]] = {}
+        self.lengths: list[int] = []
 
     def add(self, path: bytes, rule: Rule) -> None:
         *whole, tail = path.split(b"/")
         node = self
         for segment in whole:
             node = node.segments.setdefault(segment, _Path())
+        if len(tail) not in node.lengths:
+            insort(node.lengths, len(tail))
         if tail not in node.tails or rule.verdict == BLOCK:
             node.tails[tail] = (rule.host + rule.path, rule.verdict)
 
@@ -53,7 +57,7 @@ class _Path:
         node, best = self, None
         for segment in path.split(b"/"):
             if node.tails:
-                ends = (segment[:n] for n in range(len(segment), -1, -1))
+                ends = (segment[:n] for n in reversed(node.lengths) if n <= len(segment))
                 best = next((node.tails[e] for e in ends if e in node.tails), best)
             if segment not in node.segments:
                 break
